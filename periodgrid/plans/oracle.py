@@ -1,18 +1,21 @@
 """Reference SQL of the jobs, as DuckDB statements over the input tables
-registered as views under their names. Each file ``<job>.sql`` beside the job
-modules states what the job of that name returns for the default run."""
+registered as views under their names. Each file ``<job>.sql`` beside a job's
+module states what the job of that name returns for the default run."""
 
 from __future__ import annotations
 
 from importlib import resources
 
+_PACKAGES = ("periodgrid.plans", "periodgrid.streaming")
+
 
 def reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL, for every ``.sql`` file of this package."""
+    """Job name -> reference SQL, for every ``.sql`` file of the job packages."""
     out = {}
-    for entry in resources.files("periodgrid.plans").iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    for package in _PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
     return out
 
 

@@ -20,7 +20,7 @@ from periodgrid.operators import snapshot
 
 # CSV layout for spreadsheet users: header line, ISO dates, RFC 4180 quoting
 # (fields with a comma, quote or line break are quoted, inner quotes doubled),
-# NULL as an empty field, UTF-8.
+# NULL as an empty field, UTF-8, and spaces around values kept as written.
 CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "quote": '"',
@@ -28,6 +28,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "encoding": "UTF-8",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
