@@ -38,15 +38,18 @@ def dense_grid(
     0 for the integer attributes and NULL for the texts. Extra calendar
     columns (such as period flags) are carried along.
 
-    The spine is small, so it is spread over ``partitions`` tasks by date
-    before the broadcast cross join; otherwise one task would emit the whole
-    grid.
+    The spine is small, so adaptive execution would read it as one partition
+    and a single task would emit the whole grid and run every join after it.
+    It is therefore spread round-robin over ``partitions`` tasks (default: the
+    session's shuffle partitions) before the broadcast cross join; a
+    repartition by date would be dropped, since the spine is already grouped
+    by date, and a repartition to a fixed number is never coalesced.
     """
     extra = [c for c in calendar.columns if c != "date_value" and c not in CALENDAR_ATTRIBUTES]
     cal = broadcast_small(calendar.select("date_value", *CALENDAR_ATTRIBUTES, *extra))
     dated = spine.select("date").join(cal, F.col("date") == F.col("date_value"), "left").drop("date_value")
     n = partitions or int(spine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dated = dated.repartition(n, "date")
+    dated = dated.repartition(n)
     grid = dated.crossJoin(broadcast_small(clinic_dim(clinics))).crossJoin(broadcast_small(modality_dim(modalities)))
     filled = {c: F.coalesce(F.col(c), F.lit(0)).cast(T.IntegerType()) for c in (*CALENDAR_ATTRIBUTES, *extra) if c in _INT_ATTRIBUTES}
     return grid.withColumns(filled).select(

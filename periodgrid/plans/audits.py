@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.operators import audits, calendar, facts, prior_year, snapshot
-from periodgrid.plans.common import open_run
+from periodgrid.plans.common import open_run, year_facts
 from periodgrid.sources.conform import conform_extract
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def exam_type_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _year_parts(tables, run):
-    current, prior = facts.year_facts(tables, run)
+    current, prior = year_facts(tables, run)
     year = prior_year.current_year(current)
     return current, prior, prior_year.align_prior_year(prior, year)
 
@@ -87,7 +87,7 @@ def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals per measure in the sources and in the snapshot."""
     tables, run = open_run(spark, tables_dir)
-    parts = snapshot.snapshot_inputs(tables, run)
+    parts = snapshot.snapshot_inputs(tables, run, year_facts=year_facts(tables, run))
     budget = snapshot.budget_by_key(tables["budget"], tables["clinics"], tables["modalities"])
     snap = snapshot.assemble_snapshot(parts.grid, budget, parts.current, parts.aligned, parts.holidays)
     return audits.reconciliation(parts.current, parts.aligned, tables["budget"], snap)
@@ -96,7 +96,7 @@ def snapshot_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reporting table's contract rules checked over the snapshot."""
     tables, run = open_run(spark, tables_dir)
-    return audits.contract_violations(snapshot.build_snapshot(tables, run))
+    return audits.contract_violations(snapshot.build_snapshot(tables, run, year_facts=year_facts(tables, run)))
 
 
 def extract_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def extract_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven snapshot inputs read, renamed and date-parsed; one row per
     extract with its conformed columns, rows and unreadable dates."""
     tables, run = open_run(spark, tables_dir)
-    current, prior = facts.year_facts(tables, run)
+    current, prior = year_facts(tables, run)
     sources = {
         "dates": tables["fiscal_dates"],
         "public_holidays": tables["public_holidays"],

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from periodgrid.config import ReportRun, run_for
-from periodgrid.session import work_folder
+from periodgrid.operators import facts
+from periodgrid.session import checkpoint_root
 from periodgrid.sources.tables import TableSet
 
 
@@ -14,12 +15,22 @@ def open_run(spark: SparkSession, tables_dir: str) -> tuple[TableSet, ReportRun]
     return TableSet(spark, tables_dir), run_for(spark)
 
 
-def staged(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
-    Later steps then read the written table instead of recomputing ``df``,
-    and a lost executor no longer forces a recomputation from the sources.
+    Later steps read the checkpoint instead of recomputing ``df``, and a lost
+    executor no longer forces a recomputation from the source tables.
     """
-    path = work_folder(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def year_facts(tables, run: ReportRun) -> tuple[DataFrame, DataFrame]:
+    """Current and prior extracts from one checkpointed computation.
+
+    The two extracts feed the reporting year, the date spine, the prior-year
+    alignment and the snapshot joins. Filtering a shared lazy plan by period
+    would push each filter into its own copy of the joins and aggregations,
+    so the daily fact of both years is computed once here instead.
+    """
+    return facts.split_years(checkpointed(facts.year_span_fact(tables, run)), run)

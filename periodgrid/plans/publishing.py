@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from periodgrid.operators import facts
 from periodgrid.plans.common import open_run
-from periodgrid.plans.snapshot import financial_snapshot
+from periodgrid.plans.snapshot import financial_snapshot, snapshot_frame
 from periodgrid.schemas import DAILY_FACT, SNAPSHOT
 from periodgrid.session import work_folder
 from periodgrid.sinks.folder_table import FolderTable
-from periodgrid.operators import snapshot
 
 # CSV layout for spreadsheet users: header line, ISO dates, RFC 4180 quoting
 # (fields with a comma, quote or line break are quoted, inner quotes doubled),
@@ -46,8 +45,7 @@ def export_csv(df: DataFrame, target: FolderTable) -> DataFrame:
 
 def snapshot_csv_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The snapshot as CSV files with a header line; returns the files read back."""
-    tables, run = open_run(spark, tables_dir)
-    snap = snapshot.build_snapshot(tables, run)
+    snap = snapshot_frame(spark, tables_dir)
     table = FolderTable(spark, target or work_folder(spark, "snapshot-csv"), fmt="csv", options=CSV_OPTIONS)
     return export_csv(snap.select(*SNAPSHOT.fieldNames()), table)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.operators import calendar, facts, grid, prior_year, reports, snapshot
-from periodgrid.plans.common import open_run, staged
+from periodgrid.plans.common import open_run, year_facts
 from periodgrid.schemas import SNAPSHOT
 from periodgrid.session import work_folder
 from periodgrid.sinks.folder_table import FolderTable
@@ -16,7 +16,7 @@ from periodgrid.sinks.publish import publish_snapshot
 
 
 def _aligned(tables, run, leap_day="reference"):
-    current, prior = facts.year_facts(tables, run)
+    current, prior = year_facts(tables, run)
     year = prior_year.current_year(current)
     return current, prior, year, prior_year.align_prior_year(prior, year, leap_day)
 
@@ -37,7 +37,7 @@ def prior_year_leap_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prior_year_discarded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prior-year rows the alignment drops, with the reason."""
     tables, run = open_run(spark, tables_dir)
-    current, prior = facts.year_facts(tables, run)
+    current, prior = year_facts(tables, run)
     return prior_year.discarded_prior_rows(prior, prior_year.current_year(current))
 
 
@@ -71,19 +71,18 @@ def holiday_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot as one lazy plan, without publishing it."""
     tables, run = open_run(spark, tables_dir)
-    return snapshot.build_snapshot(tables, run)
+    return snapshot.build_snapshot(tables, run, year_facts=year_facts(tables, run))
 
 
 def financial_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The flagship job: build the snapshot and publish it in full to ``target``.
 
-    The current and prior extracts are staged to the shared folder first, so
-    the contract check and the write read them instead of recomputing them
-    from the operational tables. Returns the target's rows after the job.
+    The current and prior extracts are checkpointed to the shared folder
+    first, so the contract check and the write read them instead of
+    recomputing them from the operational tables. Returns the target's rows
+    after the job.
     """
-    tables, run = open_run(spark, tables_dir)
-    span = staged(spark, facts.year_span_fact(tables, run), "year-facts")
-    snap = snapshot.build_snapshot(tables, run, year_facts=facts.split_years(span, run))
+    snap = snapshot_frame(spark, tables_dir)
     table = FolderTable(spark, target or work_folder(spark, "financial-snapshot"))
     publish_snapshot(snap, table)
     return table.read(SNAPSHOT)
@@ -93,7 +92,7 @@ def snapshot_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spot check: the first clinic (in code-point order) and modality ``US``
     over the week around the end of February of the current fiscal year."""
     tables, run = open_run(spark, tables_dir)
-    snap = snapshot.build_snapshot(tables, run)
+    snap = snapshot.build_snapshot(tables, run, year_facts=year_facts(tables, run))
     first_clinic = tables["clinics"].agg(F.min("sl_key").alias("first_clinic"))
     year = run.fy_start.year + (1 if run.fy_start.month > 2 else 0)
     rows = snapshot.snapshot_slice(snap, dt.date(year, 2, 24), dt.date(year, 3, 2), modality_key="US")
@@ -109,14 +108,14 @@ def mtd_fytd_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def budget_variance_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly budget against actual per clinic, current fiscal year."""
-    tables, run = open_run(spark, tables_dir)
-    return reports.budget_variance_monthly(snapshot.build_snapshot(tables, run), run)
+    _, run = open_run(spark, tables_dir)
+    return reports.budget_variance_monthly(snapshot_frame(spark, tables_dir), run)
 
 
 def yoy_growth_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-on-year growth per modality and month, fiscal year to date."""
-    tables, run = open_run(spark, tables_dir)
-    return reports.yoy_growth_by_modality(snapshot.build_snapshot(tables, run), run)
+    _, run = open_run(spark, tables_dir)
+    return reports.yoy_growth_by_modality(snapshot_frame(spark, tables_dir), run)
 
 
 def weekly_fiscal_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,8 +125,8 @@ def weekly_fiscal_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def budget_without_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs with planned exams on days without exams, fiscal year to date."""
-    tables, run = open_run(spark, tables_dir)
-    return reports.budget_without_activity(snapshot.build_snapshot(tables, run), run)
+    _, run = open_run(spark, tables_dir)
+    return reports.budget_without_activity(snapshot_frame(spark, tables_dir), run)
 
 
 def holiday_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

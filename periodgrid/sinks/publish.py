@@ -1,9 +1,10 @@
 """Publishing the snapshot: validate, skip when empty, replace in full.
 
-The contract is checked from one aggregation over the snapshot before anything
-is written. A failed rule raises :class:`ContractViolation` and leaves the
-target as it was; an empty snapshot leaves it as it was and reports that
-nothing was written; otherwise the rows replace the target in one commit.
+The snapshot is checkpointed once, then the contract is checked from one
+aggregation over it before anything is written. A failed rule raises
+:class:`ContractViolation` and leaves the target as it was; an empty snapshot
+leaves it as it was and reports that nothing was written; otherwise the rows
+replace the target in one commit.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from periodgrid.operators.audits import CONTRACT_RULES, columns_rule, contract_counts
 from periodgrid.schemas import SNAPSHOT
+from periodgrid.session import checkpoint_root
 from periodgrid.sinks.folder_table import FolderTable
 
 log = logging.getLogger(__name__)
@@ -54,6 +56,10 @@ def publish_snapshot(
     the report.
     """
     target.create_if_absent(SNAPSHOT)
+    # Compute the snapshot once into the shared checkpoint folder: the check
+    # and the write then read the same rows, and nothing is recomputed.
+    checkpoint_root(snapshot.sparkSession)
+    snapshot = snapshot.checkpoint(eager=True)
     rows, violations = check_contract(snapshot)
     failed = {rule: n for rule, n in violations.items() if n}
     if failed:
