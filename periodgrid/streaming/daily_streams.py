@@ -62,10 +62,14 @@ def read_stream(
     table: str,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """Stream the Parquet files arriving in folder ``source`` with the declared
-    schema of ``table``; ``file_glob`` limits which file names belong to it."""
+    schema of ``table``; ``file_glob`` limits which file names belong to it,
+    and ``recursive`` also picks up files that arrive inside subfolders."""
     reader = spark.readStream.schema(INPUTS[table])
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
