@@ -57,45 +57,62 @@ def date_spine(calendar: DataFrame, current: DataFrame, aligned_prior: DataFrame
     return dates.groupBy("date").agg(F.max("in_calendar").alias("in_calendar"))
 
 
-def fiscal_calendar(
-    spark: SparkSession, first: dt.date, last: dt.date, fy_start_month: int = 7
-) -> DataFrame:
-    """Generate calendar rows for ``first`` .. ``last``.
+def rule_attributes(day: F.Column, fy_start_month: int = 7) -> dict[str, F.Column]:
+    """Calendar attributes of ``day`` by rule.
 
     ``week_number`` counts weeks starting on Sunday, week 1 holding 1 January;
     ``financial_year`` is ``FYyy/yy`` of the fiscal year's two calendar years;
     ``financial_week`` counts weeks starting on Monday, week 1 holding the
-    first day of the fiscal year.
+    first day of the fiscal year; names are full English names.
     """
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("date_value")
-    )
-    d = F.col("date_value")
-    jan1 = F.make_date(F.year(d), F.lit(1), F.lit(1))
+    jan1 = F.make_date(F.year(day), F.lit(1), F.lit(1))
     # Spark's dayofweek: Sunday = 1 .. Saturday = 7.
-    week_number = F.floor((F.datediff(d, jan1) + F.dayofweek(jan1) - 1) / 7) + 1
-    fy_first_year = F.when(F.month(d) >= fy_start_month, F.year(d)).otherwise(F.year(d) - 1)
+    week_number = F.floor((F.datediff(day, jan1) + F.dayofweek(jan1) - 1) / 7) + 1
+    fy_first_year = F.when(F.month(day) >= fy_start_month, F.year(day)).otherwise(F.year(day) - 1)
     fy_start = F.make_date(fy_first_year, F.lit(fy_start_month), F.lit(1))
     # Monday-based weekday of the fiscal year's first day: Monday = 0 .. Sunday = 6.
     fy_start_wd = (F.dayofweek(fy_start) + 5) % 7
-    financial_week = F.floor((F.datediff(d, fy_start) + fy_start_wd) / 7) + 1
+    financial_week = F.floor((F.datediff(day, fy_start) + fy_start_wd) / 7) + 1
+    yy = F.lpad((fy_first_year % 100).cast("string"), 2, "0")
     if fy_start_month == 1:
-        financial_year = F.concat(F.lit("FY"), F.lpad((fy_first_year % 100).cast("string"), 2, "0"))
+        financial_year = F.concat(F.lit("FY"), yy)
     else:
-        financial_year = F.concat(
-            F.lit("FY"),
-            F.lpad((fy_first_year % 100).cast("string"), 2, "0"),
-            F.lit("/"),
-            F.lpad(((fy_first_year + 1) % 100).cast("string"), 2, "0"),
-        )
-    return days.select(
-        d.alias("date_value"),
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
-        F.date_format(d, "EEEE").alias("day_name"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        week_number.cast("int").alias("week_number"),
-        financial_year.alias("financial_year"),
-        financial_week.cast("int").alias("financial_week"),
+        next_yy = F.lpad(((fy_first_year + 1) % 100).cast("string"), 2, "0")
+        financial_year = F.concat(F.lit("FY"), yy, F.lit("/"), next_yy)
+    return {
+        "year": F.year(day),
+        "month": F.month(day),
+        "day": F.dayofmonth(day),
+        "day_name": F.date_format(day, "EEEE"),
+        "month_name": F.date_format(day, "MMMM"),
+        "week_number": week_number.cast("int"),
+        "financial_year": financial_year,
+        "financial_week": financial_week.cast("int"),
+    }
+
+
+def fiscal_calendar(
+    spark: SparkSession, first: dt.date, last: dt.date, fy_start_month: int = 7
+) -> DataFrame:
+    """Generate calendar rows for ``first`` .. ``last`` by :func:`rule_attributes`."""
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("date_value")
     )
+    attrs = rule_attributes(F.col("date_value"), fy_start_month)
+    return days.select("date_value", *(attrs[a].alias(a) for a in CALENDAR_ATTRIBUTES))
+
+
+def calendar_attribute_check(calendar: DataFrame, fy_start_month: int = 7) -> DataFrame:
+    """Calendar rows whose attributes disagree with :func:`rule_attributes`,
+    one row per wrong attribute: ``date_value, attribute, calendar_value, rule_value``."""
+    rules = rule_attributes(F.col("date_value"), fy_start_month)
+    pairs = [
+        F.struct(
+            F.lit(a).alias("attribute"),
+            F.col(a).cast("string").alias("calendar_value"),
+            rules[a].cast("string").alias("rule_value"),
+        )
+        for a in CALENDAR_ATTRIBUTES
+    ]
+    exploded = calendar.select("date_value", F.explode(F.array(*pairs)).alias("p")).select("date_value", "p.*")
+    return exploded.where(~F.col("calendar_value").eqNullSafe(F.col("rule_value")))

@@ -62,6 +62,12 @@ def period_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.period_flags(tables["fiscal_dates"], run).select("date_value", "MTD", "FYTD")
 
 
+def calendar_attribute_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finance calendar attributes that disagree with the calendar rules."""
+    tables, run = open_run(spark, tables_dir)
+    return calendar.calendar_attribute_check(tables["fiscal_dates"], run.fy_start_month)
+
+
 def holiday_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holiday dates read from the typed text, unreadable ones left NULL."""
     tables, _ = open_run(spark, tables_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from periodgrid.config import ReportRun, add_years
 from periodgrid.functions import is_leap_year, norm_code, parse_typed_date
 from periodgrid.operators import facts, prior_year, snapshot
-from periodgrid.operators.calendar import date_spine, fiscal_calendar
+from periodgrid.operators.calendar import calendar_attribute_check, date_spine, fiscal_calendar
 from tests.tables import (
     calendar_rows,
     case_rows,
@@ -245,3 +245,14 @@ def test_generated_calendar_matches_the_finance_calendar(spark, data_dir):
     lo, hi = given.agg(F.min("date_value"), F.max("date_value")).first()
     made = fiscal_calendar(spark, lo, hi)
     assert given.exceptAll(made).count() == 0
+
+
+def test_calendar_attribute_check_reports_wrong_attributes(spark, data_dir):
+    given = spark.read.parquet(f"{data_dir}/sf0.001/fiscal_dates.parquet")
+    assert calendar_attribute_check(given).count() == 0
+    # a made-up calendar row with a wrong fiscal week and month name
+    wrong = spark.createDataFrame(
+        [(d("2025-01-10"), 2025, 1, 10, "Friday", "Jan", 2, "FY24/25", 99)], given.schema
+    )
+    got = sorted((r.attribute, r.calendar_value, r.rule_value) for r in calendar_attribute_check(wrong).collect())
+    assert got == [("financial_week", "99", "28"), ("month_name", "Jan", "January")]
