@@ -46,15 +46,22 @@ class SnapshotInputs:
 
 
 def snapshot_inputs(
-    tables, run: ReportRun, leap_day: str = "reference", year_facts: tuple[DataFrame, DataFrame] | None = None
+    tables,
+    run: ReportRun,
+    leap_day: str = "reference",
+    year_facts: tuple[DataFrame, DataFrame] | None = None,
+    dates: DataFrame | None = None,
 ) -> SnapshotInputs:
     """Build the lazy parts of a snapshot; ``year_facts`` may supply staged
-    current and prior extracts instead of computing them."""
+    current and prior extracts instead of computing them, and ``dates`` (a
+    ``date`` column) limits the grid to those dates."""
     current, prior = year_facts if year_facts is not None else facts.year_facts(tables, run)
     year = current_year(current)
     aligned = align_prior_year(prior, year, leap_day)
     calendar = period_flags(tables["fiscal_dates"], run)
     spine = date_spine(tables["fiscal_dates"], current, aligned)
+    if dates is not None:
+        spine = spine.join(broadcast_small(dates.select("date").distinct()), "date", "left_semi")
     grid = dense_grid(spine, calendar, tables["clinics"], tables["modalities"])
     holidays = parse_holidays(tables["public_holidays"])
     return SnapshotInputs(current, prior, year, aligned, calendar, spine, grid, holidays)
@@ -112,10 +119,15 @@ def assemble_snapshot(
 
 
 def build_snapshot(
-    tables, run: ReportRun, leap_day: str = "reference", year_facts: tuple[DataFrame, DataFrame] | None = None
+    tables,
+    run: ReportRun,
+    leap_day: str = "reference",
+    year_facts: tuple[DataFrame, DataFrame] | None = None,
+    dates: DataFrame | None = None,
 ) -> DataFrame:
-    """The 24-column snapshot for ``run`` from the ten input tables."""
-    parts = snapshot_inputs(tables, run, leap_day, year_facts)
+    """The 24-column snapshot for ``run`` from the ten input tables, optionally
+    only for ``dates``."""
+    parts = snapshot_inputs(tables, run, leap_day, year_facts, dates)
     budget = budget_by_key(tables["budget"], tables["clinics"], tables["modalities"])
     return assemble_snapshot(parts.grid, budget, parts.current, parts.aligned, parts.holidays)
 

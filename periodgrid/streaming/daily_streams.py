@@ -51,6 +51,7 @@ FACT_TABLE_SCHEMA = T.StructType(
     [
         *VOLUME_SCHEMA.fields,
         T.StructField("revenue", AMOUNT_SUM),
+        T.StructField("volume_rows", T.LongType()),
         T.StructField("null_code_side", T.StringType()),
     ]
 )
@@ -177,8 +178,14 @@ def fact_deltas(procedures: DataFrame, lines: DataFrame, tables, window: facts.D
         .join(exams, F.col("cx_key") == F.col("ex_serial"))
         .join(cases, F.col("cx_ce_serial") == F.col("ce_serial"))
         .groupBy(*KEY)
-        .agg(F.sum("cx_quantity").alias("exams"))
-        .select(*KEY, "exams", F.lit(None).cast(AMOUNT_SUM).alias("revenue"), _side("volume").alias("null_code_side"))
+        .agg(F.sum("cx_quantity").alias("exams"), F.count("*").alias("volume_rows"))
+        .select(
+            *KEY,
+            "exams",
+            F.lit(None).cast(AMOUNT_SUM).alias("revenue"),
+            "volume_rows",
+            _side("volume").alias("null_code_side"),
+        )
     )
     case_tx = tables["account_transact"].select("at_serial", "at_source_key").join(
         cases, F.col("at_source_key") == F.col("ce_serial")
@@ -189,7 +196,13 @@ def fact_deltas(procedures: DataFrame, lines: DataFrame, tables, window: facts.D
         .join(case_tx, F.col("jo_at_serial") == F.col("at_serial"))
         .groupBy(*KEY)
         .agg(F.sum("jo_amount").alias("revenue"))
-        .select(*KEY, F.lit(None).cast(T.LongType()).alias("exams"), "revenue", _side("revenue").alias("null_code_side"))
+        .select(
+            *KEY,
+            F.lit(None).cast(T.LongType()).alias("exams"),
+            "revenue",
+            F.lit(0).cast(T.LongType()).alias("volume_rows"),
+            _side("revenue").alias("null_code_side"),
+        )
     )
     return vol.unionByName(rev)
 
@@ -199,8 +212,21 @@ def merge_fact(current: DataFrame, delta: DataFrame) -> DataFrame:
     inserted. Sums ignore NULLs and stay NULL only when every part is NULL."""
     both = current.select(*FACT_TABLE_SCHEMA.fieldNames()).unionByName(delta.select(*FACT_TABLE_SCHEMA.fieldNames()))
     return both.groupBy(*KEY, "null_code_side").agg(
-        F.sum("exams").alias("exams"), F.sum("revenue").cast(AMOUNT_SUM).alias("revenue")
+        F.sum("exams").alias("exams"),
+        F.sum("revenue").cast(AMOUNT_SUM).alias("revenue"),
+        F.sum("volume_rows").alias("volume_rows"),
+    )
+
+
+def split_arrivals(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Procedure rows and journal lines of a batch of :func:`arrivals`."""
+    procedures = batch.where(F.col("kind") == "procedure").select(
+        F.col("serial").alias("cx_ce_serial"), F.col("ref").alias("cx_key"), F.col("quantity").alias("cx_quantity")
+    )
+    lines = batch.where(F.col("kind") == "journal").select(
+        F.col("serial").alias("jo_at_serial"), F.col("ref").alias("jo_ref_key"), F.col("amount").alias("jo_amount")
     )
+    return procedures, lines
 
 
 def merge_batches(result: FolderTable, tables, window: facts.DayWindow) -> Callable[[DataFrame, int], None]:
@@ -210,13 +236,7 @@ def merge_batches(result: FolderTable, tables, window: facts.DayWindow) -> Calla
         last = result.last_batch()
         if last is not None and batch_id <= last:
             return
-        procedures = batch.where(F.col("kind") == "procedure").select(
-            F.col("serial").alias("cx_ce_serial"), F.col("ref").alias("cx_key"), F.col("quantity").alias("cx_quantity")
-        )
-        lines = batch.where(F.col("kind") == "journal").select(
-            F.col("serial").alias("jo_at_serial"), F.col("ref").alias("jo_ref_key"), F.col("amount").alias("jo_amount")
-        )
-        delta = fact_deltas(procedures, lines, tables, window)
+        delta = fact_deltas(*split_arrivals(batch), tables, window)
         result.replace(merge_fact(result.read(FACT_TABLE_SCHEMA), delta), batch=batch_id)
 
     return apply
@@ -258,4 +278,4 @@ def stream_daily_fact(
 
 def fact_table_rows(result: FolderTable) -> DataFrame:
     """The fact table in the daily fact's columns."""
-    return facts.with_month_day(result.read(FACT_TABLE_SCHEMA).drop("null_code_side"))
+    return facts.with_month_day(result.read(FACT_TABLE_SCHEMA).drop("null_code_side", "volume_rows"))

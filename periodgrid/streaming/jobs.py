@@ -9,7 +9,9 @@ from periodgrid.operators import facts
 from periodgrid.plans.common import open_run
 from periodgrid.session import work_folder
 from periodgrid.sinks.folder_table import FolderTable
+from periodgrid.schemas import SNAPSHOT
 from periodgrid.streaming import daily_streams as ds
+from periodgrid.streaming.snapshot_refresh import stream_snapshot_refresh
 
 
 def _run_to_end(query) -> None:
@@ -47,3 +49,15 @@ def daily_fact_incremental_merge(spark: SparkSession, tables_dir: str, work: str
     lines = ds.stream_table(spark, tables_dir, "account_journal")
     _run_to_end(ds.stream_daily_fact(procedures, lines, tables, facts.trailing_window(run), result, f"{work}/checkpoint"))
     return ds.fact_table_rows(result)
+
+
+def snapshot_incremental_refresh(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The snapshot kept current by rebuilding only the dates that arrivals touch."""
+    tables, run = open_run(spark, tables_dir)
+    work = work or work_folder(spark, "snapshot-refresh")
+    state = FolderTable(spark, f"{work}/state")
+    target = FolderTable(spark, f"{work}/snapshot")
+    procedures = ds.stream_table(spark, tables_dir, "case_procedure")
+    lines = ds.stream_table(spark, tables_dir, "account_journal")
+    _run_to_end(stream_snapshot_refresh(procedures, lines, tables, run, state, target, f"{work}/checkpoint"))
+    return target.read(SNAPSHOT)

@@ -59,6 +59,7 @@ JOBS = {
     "journal_stream_daily_revenue": streaming.journal_stream_daily_revenue,
     "case_stream_daily_volume": streaming.case_stream_daily_volume,
     "daily_fact_incremental_merge": streaming.daily_fact_incremental_merge,
+    "snapshot_incremental_refresh": streaming.snapshot_incremental_refresh,
 }
 
 SQL = reference_sql()

@@ -79,3 +79,42 @@ def test_fact_merge_stream_equals_full_fact(spark, data_dir):
     want = facts.daily_fact(tables, window, how="full")
     assert len(procs) == 2 and len(lines) == 2
     assert multiset(got.collect(), got.columns) == multiset(want.collect(), got.columns)
+
+
+def test_snapshot_refresh_equals_full_snapshot_after_each_arrival(spark, data_dir):
+    from periodgrid.operators import snapshot
+    from periodgrid.schemas import SNAPSHOT
+    from periodgrid.streaming.snapshot_refresh import refresh_batches, stream_snapshot_refresh
+
+    tables = _tables(spark, data_dir)
+    work = tempfile.mkdtemp(prefix="pg-refresh-")
+    procs, journal = tables["case_procedure"], tables["account_journal"]
+    p_chunks, j_chunks = _chunks(procs, 4), _chunks(journal, 4)
+    os.makedirs(f"{work}/procs")
+    os.makedirs(f"{work}/lines")
+    state = FolderTable(spark, f"{work}/state")
+    target = FolderTable(spark, f"{work}/snapshot")
+    cols = SNAPSHOT.fieldNames()
+    checked = 0
+    for i in range(4):
+        _arrive(spark, p_chunks[i], procs.schema, f"{work}/procs", i)
+        _arrive(spark, j_chunks[i], journal.schema, f"{work}/lines", i)
+        p_src = ds.read_stream(spark, f"{work}/procs", "case_procedure", recursive=True)
+        l_src = ds.read_stream(spark, f"{work}/lines", "account_journal", recursive=True)
+        stream_snapshot_refresh(p_src, l_src, tables, RUN, state, target, f"{work}/checkpoint").awaitTermination()
+        received = tables.with_tables(
+            case_procedure=spark.read.schema(procs.schema).parquet(*[f"{work}/procs/part-{j:03d}" for j in range(i + 1)]),
+            account_journal=spark.read.schema(journal.schema).parquet(*[f"{work}/lines/part-{j:03d}" for j in range(i + 1)]),
+        )
+        if facts.current_year_extract(received, RUN).isEmpty():
+            assert not target.exists()
+            continue
+        want = snapshot.build_snapshot(received, RUN)
+        assert multiset(target.read(SNAPSHOT).collect(), cols) == multiset(want.collect(), cols)
+        checked += 1
+    # the first refresh builds every date, later ones only the touched dates
+    assert checked >= 2
+    # replaying the last batch id changes nothing
+    before = target.latest().sequence
+    refresh_batches(state, target, tables, RUN)(spark.createDataFrame([], ds.arrivals(procs, journal).schema), target.last_batch())
+    assert target.latest().sequence == before
