@@ -12,7 +12,7 @@ from periodgrid.functions.dates import (
     ts_literal,
     until_day,
 )
-from periodgrid.functions.measures import zero_if_missing
+from periodgrid.functions.measures import zero_if_missing, zero_if_missing_sql
 
 __all__ = [
     "day_of",
@@ -25,4 +25,5 @@ __all__ = [
     "ts_literal",
     "until_day",
     "zero_if_missing",
+    "zero_if_missing_sql",
 ]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from periodgrid.operators.calendar import CALENDAR_ATTRIBUTES
 from periodgrid.operators.joins import broadcast_small
@@ -51,8 +50,7 @@ def dense_grid(
     n = partitions or int(spine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dated = dated.repartition(n)
     grid = dated.crossJoin(broadcast_small(clinic_dim(clinics))).crossJoin(broadcast_small(modality_dim(modalities)))
-    filled = {c: F.coalesce(F.col(c), F.lit(0)).cast(T.IntegerType()) for c in (*CALENDAR_ATTRIBUTES, *extra) if c in _INT_ATTRIBUTES}
-    return grid.withColumns(filled).select(
+    columns = [
         "date",
         *CALENDAR_ATTRIBUTES,
         *extra,
@@ -62,4 +60,8 @@ def dense_grid(
         "modality_key",
         "modality",
         "modality_description",
+    ]
+    # Integer attributes of dates without a calendar row become 0.
+    return grid.selectExpr(
+        *(f"CAST(coalesce(`{c}`, 0) AS INT) AS `{c}`" if c in _INT_ATTRIBUTES else f"`{c}`" for c in columns)
     )

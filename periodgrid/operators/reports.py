@@ -33,10 +33,11 @@ def _ratio(num, den):
 
 def mtd_fytd_summary(snapshot: DataFrame) -> DataFrame:
     """Month-to-date and fiscal-year-to-date sums per clinic and modality."""
-    aggs = []
-    for flag, prefix in (("MTD", "mtd"), ("FYTD", "fytd")):
-        for m in _MEASURES:
-            aggs.append(F.sum(F.when(F.col(flag) == 1, F.col(m)).otherwise(F.lit(0.0))).alias(f"{prefix}_{m}"))
+    aggs = [
+        F.expr(f"sum(CASE WHEN {flag} = 1 THEN {m} ELSE 0.0D END) AS {prefix}_{m}")
+        for flag, prefix in (("MTD", "mtd"), ("FYTD", "fytd"))
+        for m in _MEASURES
+    ]
     return snapshot.groupBy("clinic_key", "modality_key").agg(*aggs)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodgrid.config import ReportRun
-from periodgrid.functions import zero_if_missing
+from periodgrid.functions import zero_if_missing_sql
 from periodgrid.operators import facts
 from periodgrid.operators.calendar import date_spine, parse_holidays, period_flags
 from periodgrid.operators.grid import GRID_KEY, clinic_dim, dense_grid, modality_dim
@@ -31,6 +31,9 @@ from periodgrid.operators.prior_year import align_prior_year, current_year
 from periodgrid.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 
 
+MEASURES = ("budget_exams", "budget_revenue", "exams", "revenue", "exams_prior", "revenue_prior")
+
+
 @dataclass
 class SnapshotInputs:
     """The parts of one snapshot run, all lazy and sharing their subplans."""
@@ -106,16 +109,13 @@ def assemble_snapshot(
         .join(aligned, key, "left")
         .join(hol, F.col("date") == F.col("holiday_date"), "left")
     )
-    measures = {
-        "budget_exams": zero_if_missing("budget_exams"),
-        "budget_revenue": zero_if_missing("budget_revenue"),
-        "exams": zero_if_missing("exams"),
-        "revenue": zero_if_missing("revenue"),
-        "exams_prior": zero_if_missing("exams_prior"),
-        "revenue_prior": zero_if_missing("revenue_prior"),
-    }
-    out = joined.withColumns(measures)
-    return out.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in SNAPSHOT.fields))
+    # One projection given as SQL text: the six measures zero-filled, every
+    # column cast to its declared type.
+    exprs = []
+    for f in SNAPSHOT.fields:
+        value = zero_if_missing_sql(f.name) if f.name in MEASURES else f"CAST(`{f.name}` AS {f.dataType.simpleString()})"
+        exprs.append(f"{value} AS `{f.name}`")
+    return joined.selectExpr(*exprs)
 
 
 def build_snapshot(

@@ -1,11 +1,19 @@
-"""Order-free comparison of query results."""
+"""Order-free comparison of query results.
+
+Rows are grouped by their exact (non-floating-point) values; within a group the
+floating-point parts are sorted and compared with a relative tolerance, since
+sums of doubles depend on the order of addition.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+
+REL_TOL = 1e-9
+ABS_TOL = 1e-6
 
 
 def _norm(value):
@@ -18,29 +26,61 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return float(f"{value:.8g}")
-    if isinstance(value, int):
         return value
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value
 
 
+def _split(row):
+    exact = tuple(v if not isinstance(v, float) else "<f>" for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _rows(rows, columns):
+    out = []
+    for r in rows:
+        get = r.asDict() if hasattr(r, "asDict") else r
+        out.append(tuple(_norm(get[c]) for c in columns))
+    return out
+
+
 def multiset(rows, columns) -> Counter:
-    return Counter(tuple(_norm(r[c]) for c in columns) for r in rows)
+    """Exact multiset of normalised rows (doubles rounded to 8 significant digits)."""
+    return Counter(
+        tuple(float(f"{v:.8g}") if isinstance(v, float) else v for v in row) for row in _rows(rows, columns)
+    )
 
 
-def duck_rows(con, sql: str):
-    rel = con.sql(sql)
-    names = rel.columns
-    return [dict(zip(names, row)) for row in rel.fetchall()]
+def _close(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=REL_TOL, abs_tol=ABS_TOL) for x, y in zip(a, b))
 
 
 def diff(spark_rows, expected_rows, columns, limit: int = 5) -> str:
-    a = multiset([r.asDict() for r in spark_rows], columns)
-    b = multiset(expected_rows, columns)
-    if a == b:
+    """Empty when both row sets agree; otherwise a description of the difference."""
+    got = defaultdict(list)
+    want = defaultdict(list)
+    for row in _rows(spark_rows, columns):
+        exact, floats = _split(row)
+        got[exact].append(floats)
+    for row in _rows(expected_rows, columns):
+        exact, floats = _split(row)
+        want[exact].append(floats)
+    problems = []
+    for key in set(got) | set(want):
+        a, b = sorted(got.get(key, [])), sorted(want.get(key, []))
+        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+            problems.append((key, a[:3], b[:3]))
+    if not problems:
         return ""
-    extra = list((a - b).items())[:limit]
-    missing = list((b - a).items())[:limit]
-    return f"only in spark ({sum((a - b).values())}): {extra}\nonly in reference ({sum((b - a).values())}): {missing}"
+    return f"{len(problems)} differing groups, e.g. " + "; ".join(
+        f"{k}: spark {a} reference {b}" for k, a, b in problems[:limit]
+    )
+
+
+def duck_rows(con, sql: str):
+    """Rows of a DuckDB query as dicts by column name."""
+    rel = con.sql(sql)
+    names = rel.columns
+    return [dict(zip(names, row)) for row in rel.fetchall()]
