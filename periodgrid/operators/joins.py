@@ -25,12 +25,16 @@ def _estimated_bytes(df: DataFrame) -> int | None:
 
 
 def broadcast_small(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+    remember: bool = True,
 ) -> DataFrame:
     """Hint a broadcast when ``df`` holds at most ``max_rows`` rows.
 
     The row bound is proven by a count that stops after ``max_rows + 1`` rows;
-    the proof is remembered per plan, and the optimizer's size estimate is
+    the proof is remembered per plan (unless ``remember`` is false, as for
+    data of one micro-batch), and the optimizer's size estimate is
     checked against ``max_bytes`` on every call, so a table that has grown is
     not broadcast on an old proof. A side that fails either check is returned
     unhinted: the planner then shuffles both sides, and adaptive execution may
@@ -39,10 +43,12 @@ def broadcast_small(
     estimate = _estimated_bytes(df)
     if estimate is not None and estimate > max_bytes:
         return df
-    try:
-        key = hash((df.semanticHash(), max_rows))
-    except Exception:
-        key = None
+    key = None
+    if remember:
+        try:
+            key = hash((df.semanticHash(), max_rows))
+        except Exception:
+            key = None
     small = _PROVEN.get(key) if key is not None else None
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows

@@ -1,17 +1,19 @@
 """Daily facts kept current while procedure rows and journal lines arrive.
 
 New rows land as files in a source folder and are read with Structured
-Streaming. Case, transaction and exam tables are static and joined to each
-micro-batch (stream-static joins; the exam catalogue is broadcast after a size
-check). Results go to a :class:`~periodgrid.sinks.folder_table.FolderTable`
-through ``foreachBatch``; every commit records the micro-batch id, so a batch
-replayed after a restart is skipped and nothing is lost or counted twice.
-
-* :func:`stream_daily_revenue` and :func:`stream_daily_volume` aggregate with
-  Spark's state store in update mode and upsert the changed daily rows.
-* :func:`stream_daily_fact` merges each micro-batch's partial sums into the
-  fact table (union and group by), so the table equals the full daily fact of
-  all rows received so far, without streaming state.
+Streaming and handled per micro-batch in ``foreachBatch``:
+
+1. The batch is joined to the static case, transaction and exam tables. The
+   static tables are first narrowed to the keys the batch holds, by a
+   semi-join with the batch's distinct keys, broadcast after a size check; so
+   a micro-batch never shuffles the large static tables, only reads them.
+2. The batch's partial daily sums are added to the result table, a
+   :class:`~periodgrid.sinks.folder_table.FolderTable` (union and group by, so
+   existing keys are updated and new keys inserted). The table is the state:
+   late rows update any day however old, with no watermark to expire them.
+3. Every commit records the micro-batch id, so a batch replayed after a
+   restart from the checkpoint is skipped and nothing is lost or counted
+   twice.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from periodgrid.operators import facts
+from periodgrid.operators.joins import broadcast_small
 from periodgrid.schemas import AMOUNT_SUM, INPUTS
 from periodgrid.sinks.folder_table import FolderTable
 
@@ -89,21 +92,66 @@ def stream_table(spark: SparkSession, folder: str, table: str, max_files_per_tri
     return read_stream(spark, folder, table, max_files_per_trigger, file_glob=f"{table}.parquet")
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
-    return [left[k].eqNullSafe(right[k]) for k in keys]
+def _narrowed(static: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Rows of a static table whose ``key`` occurs in ``keys`` (one column of that name)."""
+    return static.join(broadcast_small(keys.distinct(), remember=False), key, "left_semi")
 
 
-def upsert_batches(result: FolderTable, keys: list[str], schema: T.StructType) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing rows of ``result`` by key (NULLs equal)."""
+def volume_delta(procedures: DataFrame, tables, window: facts.DayWindow) -> DataFrame:
+    """Daily volume of a batch of procedure rows: ``KEY, exams, volume_rows``."""
+    rows = procedures.select("cx_ce_serial", "cx_key", "cx_quantity").join(
+        facts.exam_types(tables), F.col("cx_key") == F.col("ex_serial")
+    )
+    cases = _narrowed(facts.cases_in(tables, window), "ce_serial", rows.select(F.col("cx_ce_serial").alias("ce_serial")))
+    return (
+        rows.join(cases, F.col("cx_ce_serial") == F.col("ce_serial"))
+        .groupBy(*KEY)
+        .agg(F.sum("cx_quantity").alias("exams"), F.count("*").alias("volume_rows"))
+    )
+
+
+def revenue_delta(lines: DataFrame, tables, window: facts.DayWindow) -> DataFrame:
+    """Daily revenue of a batch of journal lines: ``KEY, revenue``."""
+    rows = lines.select("jo_at_serial", "jo_ref_key", "jo_amount").join(
+        facts.exam_types(tables), F.col("jo_ref_key") == F.col("ex_serial")
+    )
+    tx = _narrowed(
+        tables["account_transact"].select("at_serial", "at_source_key"),
+        "at_serial",
+        rows.select(F.col("jo_at_serial").alias("at_serial")),
+    )
+    cases = _narrowed(facts.cases_in(tables, window), "ce_serial", tx.select(F.col("at_source_key").alias("ce_serial")))
+    case_tx = tx.join(cases, F.col("at_source_key") == F.col("ce_serial"))
+    return (
+        rows.join(case_tx, F.col("jo_at_serial") == F.col("at_serial"))
+        .groupBy(*KEY)
+        .agg(F.sum("jo_amount").alias("revenue"))
+    )
+
+
+def add_sums(current: DataFrame, delta: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+    """``current`` plus ``delta`` by ``keys`` (NULL keys equal): changed keys are
+    updated, new keys inserted. Sums ignore NULLs and stay NULL only when every
+    part is NULL."""
+    cols = schema.fieldNames()
+    both = current.select(*cols).unionByName(delta.select(*(F.col(c).cast(schema[c].dataType) for c in cols)))
+    sums = [F.sum(c).cast(schema[c].dataType).alias(c) for c in cols if c not in keys]
+    return both.groupBy(*keys).agg(*sums).select(*cols)
+
+
+def sum_batches(result: FolderTable, keys: list[str], schema: T.StructType, delta_of) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function adding ``delta_of(batch)`` to ``result``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last = result.last_batch()
         if last is not None and batch_id <= last:
             return
-        updates = batch.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
-        current = result.read(schema)
-        kept = current.join(updates, _null_safe(current, updates, keys), "left_anti")
-        result.replace(kept.unionByName(updates), batch=batch_id)
+        # The batch is read by the key-set size checks and by the joins.
+        batch = batch.persist()
+        try:
+            result.replace(add_sums(result.read(schema), delta_of(batch), keys, schema), batch=batch_id)
+        finally:
+            batch.unpersist()
 
     return apply
 
@@ -129,18 +177,8 @@ def stream_daily_revenue(
     cases outside the window never count.
     """
     result.create_if_absent(REVENUE_SCHEMA)
-    cases = facts.cases_in(tables, window)
-    case_tx = tables["account_transact"].select("at_serial", "at_source_key").join(
-        cases, F.col("at_source_key") == F.col("ce_serial")
-    )
-    joined = (
-        lines.select("jo_at_serial", "jo_ref_key", "jo_amount")
-        .join(facts.exam_types(tables), F.col("jo_ref_key") == F.col("ex_serial"))
-        .join(case_tx, F.col("jo_at_serial") == F.col("at_serial"))
-    )
-    daily = joined.groupBy(*KEY).agg(F.sum("jo_amount").alias("revenue"))
-    writer = _writer(daily, checkpoint, upsert_batches(result, KEY, REVENUE_SCHEMA), available_now)
-    return writer.outputMode("update").start()
+    fn = sum_batches(result, KEY, REVENUE_SCHEMA, lambda batch: revenue_delta(batch, tables, window))
+    return _writer(lines, checkpoint, fn, available_now).start()
 
 
 def stream_daily_volume(
@@ -153,14 +191,8 @@ def stream_daily_volume(
 ) -> StreamingQuery:
     """Keep daily volume of ``window`` current in ``result`` as procedure rows arrive."""
     result.create_if_absent(VOLUME_SCHEMA)
-    joined = (
-        procedures.select("cx_ce_serial", "cx_key", "cx_quantity")
-        .join(facts.exam_types(tables), F.col("cx_key") == F.col("ex_serial"))
-        .join(facts.cases_in(tables, window), F.col("cx_ce_serial") == F.col("ce_serial"))
-    )
-    daily = joined.groupBy(*KEY).agg(F.sum("cx_quantity").alias("exams"))
-    writer = _writer(daily, checkpoint, upsert_batches(result, KEY, VOLUME_SCHEMA), available_now)
-    return writer.outputMode("update").start()
+    fn = sum_batches(result, KEY, VOLUME_SCHEMA, lambda batch: volume_delta(batch, tables, window).drop("volume_rows"))
+    return _writer(procedures, checkpoint, fn, available_now).start()
 
 
 def _side(kind: str) -> F.Column:
@@ -170,52 +202,28 @@ def _side(kind: str) -> F.Column:
 
 def fact_deltas(procedures: DataFrame, lines: DataFrame, tables, window: facts.DayWindow) -> DataFrame:
     """Partial daily sums of a batch of procedure rows and journal lines, in
-    the fact table's layout."""
-    cases = facts.cases_in(tables, window)
-    exams = facts.exam_types(tables)
-    vol = (
-        procedures.select("cx_ce_serial", "cx_key", "cx_quantity")
-        .join(exams, F.col("cx_key") == F.col("ex_serial"))
-        .join(cases, F.col("cx_ce_serial") == F.col("ce_serial"))
-        .groupBy(*KEY)
-        .agg(F.sum("cx_quantity").alias("exams"), F.count("*").alias("volume_rows"))
-        .select(
-            *KEY,
-            "exams",
-            F.lit(None).cast(AMOUNT_SUM).alias("revenue"),
-            "volume_rows",
-            _side("volume").alias("null_code_side"),
-        )
+    the fact table's layout. Keys with a NULL code are kept apart by side, since
+    such keys never match across volume and revenue."""
+    vol = volume_delta(procedures, tables, window).select(
+        *KEY,
+        "exams",
+        F.lit(None).cast(AMOUNT_SUM).alias("revenue"),
+        "volume_rows",
+        _side("volume").alias("null_code_side"),
     )
-    case_tx = tables["account_transact"].select("at_serial", "at_source_key").join(
-        cases, F.col("at_source_key") == F.col("ce_serial")
-    )
-    rev = (
-        lines.select("jo_at_serial", "jo_ref_key", "jo_amount")
-        .join(exams, F.col("jo_ref_key") == F.col("ex_serial"))
-        .join(case_tx, F.col("jo_at_serial") == F.col("at_serial"))
-        .groupBy(*KEY)
-        .agg(F.sum("jo_amount").alias("revenue"))
-        .select(
-            *KEY,
-            F.lit(None).cast(T.LongType()).alias("exams"),
-            "revenue",
-            F.lit(0).cast(T.LongType()).alias("volume_rows"),
-            _side("revenue").alias("null_code_side"),
-        )
+    rev = revenue_delta(lines, tables, window).select(
+        *KEY,
+        F.lit(None).cast(T.LongType()).alias("exams"),
+        "revenue",
+        F.lit(0).cast(T.LongType()).alias("volume_rows"),
+        _side("revenue").alias("null_code_side"),
     )
     return vol.unionByName(rev)
 
 
 def merge_fact(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add ``delta`` to the fact table: changed keys are updated and new keys
-    inserted. Sums ignore NULLs and stay NULL only when every part is NULL."""
-    both = current.select(*FACT_TABLE_SCHEMA.fieldNames()).unionByName(delta.select(*FACT_TABLE_SCHEMA.fieldNames()))
-    return both.groupBy(*KEY, "null_code_side").agg(
-        F.sum("exams").alias("exams"),
-        F.sum("revenue").cast(AMOUNT_SUM).alias("revenue"),
-        F.sum("volume_rows").alias("volume_rows"),
-    )
+    """Add ``delta`` to the fact table."""
+    return add_sums(current, delta, [*KEY, "null_code_side"], FACT_TABLE_SCHEMA)
 
 
 def split_arrivals(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -231,15 +239,9 @@ def split_arrivals(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def merge_batches(result: FolderTable, tables, window: facts.DayWindow) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging a batch of arrivals into the fact table."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = result.last_batch()
-        if last is not None and batch_id <= last:
-            return
-        delta = fact_deltas(*split_arrivals(batch), tables, window)
-        result.replace(merge_fact(result.read(FACT_TABLE_SCHEMA), delta), batch=batch_id)
-
-    return apply
+    return sum_batches(
+        result, [*KEY, "null_code_side"], FACT_TABLE_SCHEMA, lambda batch: fact_deltas(*split_arrivals(batch), tables, window)
+    )
 
 
 def arrivals(procedures: DataFrame, lines: DataFrame) -> DataFrame:

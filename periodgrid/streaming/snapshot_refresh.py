@@ -64,7 +64,8 @@ def refresh_batches(
         last_target = target.last_batch()
         if last_target is not None and batch_id <= last_target:
             return
-        delta = ds.fact_deltas(*ds.split_arrivals(batch), tables, span)
+        # The batch's partial sums are used for the state and the touched dates.
+        delta = ds.fact_deltas(*ds.split_arrivals(batch), tables, span).checkpoint(eager=True)
         last_state = state.last_batch()
         if last_state is None or batch_id > last_state:
             state.replace(ds.merge_fact(state.read(ds.FACT_TABLE_SCHEMA), delta), batch=batch_id)

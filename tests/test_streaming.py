@@ -61,7 +61,8 @@ def test_revenue_stream_restarts_without_loss(spark, data_dir):
         assert multiset(result.read(ds.REVENUE_SCHEMA).collect(), expected_cols) == multiset(batch.collect(), expected_cols)
     # a replayed batch id is skipped
     before = result.latest().sequence
-    ds.upsert_batches(result, ds.KEY, ds.REVENUE_SCHEMA)(spark.createDataFrame([], ds.REVENUE_SCHEMA), result.last_batch())
+    replay = ds.sum_batches(result, ds.KEY, ds.REVENUE_SCHEMA, lambda batch: batch)
+    replay(spark.createDataFrame([], ds.REVENUE_SCHEMA), result.last_batch())
     assert result.latest().sequence == before
 
 
