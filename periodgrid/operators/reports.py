@@ -169,6 +169,44 @@ def late_journal_lines(tables, run: ReportRun) -> DataFrame:
     )
 
 
+def volume_by_case_status(tables, run: ReportRun) -> DataFrame:
+    """Trailing-window volume and revenue per case status.
+
+    The daily facts count every case whatever its status; this shows how much
+    of them comes from cancelled or merely booked cases.
+    """
+    window = facts.trailing_window(run)
+    cases = tables["case_event"].where(window.condition("ce_start")).select("ce_serial", "ce_status")
+    exams = facts.exam_types(tables).select("ex_serial")
+    vol = (
+        tables["case_procedure"]
+        .select("cx_ce_serial", "cx_key", "cx_quantity")
+        .join(exams, F.col("cx_key") == F.col("ex_serial"))
+        .join(cases, F.col("cx_ce_serial") == F.col("ce_serial"))
+        .groupBy("ce_status")
+        .agg(F.count("*").alias("procedure_rows"), F.sum("cx_quantity").alias("exams"))
+    )
+    case_tx = tables["account_transact"].select("at_serial", "at_source_key").join(
+        cases, F.col("at_source_key") == F.col("ce_serial")
+    )
+    rev = (
+        tables["account_journal"]
+        .select("jo_at_serial", "jo_ref_key", "jo_amount")
+        .join(exams, F.col("jo_ref_key") == F.col("ex_serial"))
+        .join(case_tx, F.col("jo_at_serial") == F.col("at_serial"))
+        .groupBy("ce_status")
+        .agg(F.count("*").alias("journal_lines"), F.sum("jo_amount").alias("revenue"))
+    )
+    out = vol.join(rev, "ce_status", "full")
+    return out.select(
+        "ce_status",
+        F.coalesce("procedure_rows", F.lit(0)).alias("procedure_rows"),
+        "exams",
+        F.coalesce("journal_lines", F.lit(0)).alias("journal_lines"),
+        "revenue",
+    )
+
+
 __all__ = [
     "budget_variance_monthly",
     "budget_without_activity",
@@ -179,6 +217,7 @@ __all__ = [
     "raw_grouping_inflation",
     "revenue_per_exam",
     "revenue_without_volume",
+    "volume_by_case_status",
     "weekly_fiscal_rollup",
     "yoy_growth_by_modality",
 ]

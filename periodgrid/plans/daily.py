@@ -104,6 +104,12 @@ def revenue_per_exam(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.revenue_per_exam(full)
 
 
+def volume_by_case_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing-window volume and revenue per case status."""
+    tables, run = open_run(spark, tables_dir)
+    return reports.volume_by_case_status(tables, run)
+
+
 __all__ = [
     "current_year_detect",
     "current_year_extract",
@@ -118,4 +124,5 @@ __all__ = [
     "raw_grouping_inflation",
     "revenue_per_exam",
     "revenue_without_volume",
+    "volume_by_case_status",
 ]

@@ -28,6 +28,7 @@ JOBS = {
     "raw_grouping_inflation": daily.raw_grouping_inflation,
     "future_dated_volume": daily.future_dated_volume,
     "revenue_per_exam": daily.revenue_per_exam,
+    "volume_by_case_status": daily.volume_by_case_status,
     "volume_lost_in_joins": audits.volume_lost_in_joins,
     "revenue_lost_in_joins": audits.revenue_lost_in_joins,
     "duplicate_procedure_rows": audits.duplicate_procedure_rows,
@@ -39,6 +40,8 @@ JOBS = {
     "budget_unmatched_rows": audits.budget_unmatched_rows,
     "calendar_gaps": audits.calendar_gaps,
     "snapshot_reconciliation": audits.snapshot_reconciliation,
+    "snapshot_contract_check": audits.snapshot_contract_check,
+    "extract_load_audit": audits.extract_load_audit,
     "financial_snapshot": snapshot.financial_snapshot,
     "snapshot_publish": publishing.snapshot_publish,
     "snapshot_csv_export": publishing.snapshot_csv_export,
