@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from periodgrid.functions import is_feb29, is_leap_year, shift_one_year
+from periodgrid.schemas import AMOUNT_SUM
 
 ALIGNED_KEY = ("date", "clinic_key", "modality_key")
 
@@ -67,7 +68,7 @@ def align_prior_year(prior: DataFrame, year: DataFrame, leap_day: str = "referen
         shifted = prior.withColumn("date", shift_one_year("ce_start"))
         return _renamed(
             shifted.groupBy("date", "ce_site", "ex_type").agg(
-                F.sum("exams").alias("exams_prior"), F.sum("revenue").alias("revenue_prior")
+                F.sum("exams").alias("exams_prior"), F.sum("revenue").cast(AMOUNT_SUM).alias("revenue_prior")
             )
         )
     if leap_day != "reference":
