@@ -55,13 +55,15 @@ def publish_snapshot(
     ``input_rows`` (rows per input, e.g. from the load audit) is carried into
     the report.
     """
-    target.create_if_absent(SNAPSHOT)
     # Compute the snapshot once into the shared checkpoint folder: the check
     # and the write then read the same rows, and nothing is recomputed.
     checkpoint_root(snapshot.sparkSession)
     snapshot = snapshot.checkpoint(eager=True)
     rows, violations = check_contract(snapshot)
     failed = {rule: n for rule, n in violations.items() if n}
+    if failed or rows == 0:
+        # Nothing will be written, but the target exists afterwards.
+        target.create_if_absent(SNAPSHOT)
     if failed:
         raise ContractViolation(f"snapshot breaks the reporting contract: {failed}")
     if rows == 0:
