@@ -294,32 +294,27 @@ def contract_violations(snapshot: DataFrame) -> DataFrame:
 def reconciliation(current: DataFrame, aligned: DataFrame, budget: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Source and snapshot totals per measure, and their difference."""
 
-    def total(df: DataFrame, col: str) -> F.Column:
+    def total(col: str) -> F.Column:
         c = F.col(col).cast(T.DoubleType())
-        return F.sum(F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c))
-
-    src = (
-        current.agg(total(current, "exams").alias("exams"), total(current, "revenue").alias("revenue"))
-        .crossJoin(aligned.agg(total(aligned, "exams_prior").alias("exams_prior"), total(aligned, "revenue_prior").alias("revenue_prior")))
-        .crossJoin(
-            budget.agg(
-                total(budget, "budget_exams_amount").alias("budget_exams"),
-                total(budget, "budget_revenue_amount").alias("budget_revenue"),
-            )
-        )
-    )
-    measures = ["exams", "revenue", "exams_prior", "revenue_prior", "budget_exams", "budget_revenue"]
-    snap = snapshot.agg(*(F.coalesce(F.sum(m), F.lit(0.0)).alias(f"s_{m}") for m in measures))
-    both = src.crossJoin(snap)
-    rows = [
-        F.struct(
-            F.lit(m).alias("measure"),
-            F.coalesce(F.col(m), F.lit(0.0)).alias("source_total"),
-            F.col(f"s_{m}").alias("snapshot_total"),
-        )
-        for m in measures
+        return F.coalesce(F.sum(F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)), F.lit(0.0))
+
+    sources = [
+        ("exams", current, "exams"),
+        ("revenue", current, "revenue"),
+        ("exams_prior", aligned, "exams_prior"),
+        ("revenue_prior", aligned, "revenue_prior"),
+        ("budget_exams", budget, "budget_exams_amount"),
+        ("budget_revenue", budget, "budget_revenue_amount"),
     ]
-    out = both.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    src = None
+    for measure, df, col in sources:
+        part = df.agg(total(col).alias("source_total")).select(F.lit(measure).alias("measure"), "source_total")
+        src = part if src is None else src.unionByName(part)
+    measures = [m for m, _, _ in sources]
+    snap = snapshot.agg(*(F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in measures))
+    rows = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("snapshot_total")) for m in measures]
+    snap_rows = snap.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    out = src.join(snap_rows, "measure")
     return out.withColumn("difference", F.col("snapshot_total") - F.col("source_total"))
 
 
@@ -336,12 +331,13 @@ def extract_load_audit(extracts: dict[str, tuple[DataFrame, list[str]]], lost: d
             F.coalesce(F.sum("_n"), F.lit(0)).cast(T.LongType()).alias("rows"),
             F.count("*").alias("_keys"),
         )
-        lost_rows = lost[name].agg(F.count("*").alias("lost_rows")) if name in lost else None
-        row = stats.select(F.lit(name).alias("extract"), "rows", (F.col("rows") - F.col("_keys")).alias("duplicate_keys"))
-        if lost_rows is not None:
-            row = row.crossJoin(lost_rows)
-        else:
-            row = row.withColumn("lost_rows", F.lit(0).cast(T.LongType()))
+        lost_rows = lost[name].agg(F.count("*")).scalar() if name in lost else F.lit(0).cast(T.LongType())
+        row = stats.select(
+            F.lit(name).alias("extract"),
+            "rows",
+            (F.col("rows") - F.col("_keys")).alias("duplicate_keys"),
+            lost_rows.alias("lost_rows"),
+        )
         parts.append(row)
     out = parts[0]
     for p in parts[1:]:

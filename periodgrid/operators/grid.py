@@ -49,6 +49,9 @@ def dense_grid(
     dated = spine.select("date").join(cal, F.col("date") == F.col("date_value"), "left").drop("date_value")
     n = partitions or int(spine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dated = dated.repartition(n)
+    # Every date x clinic x modality combination is the required output here,
+    # and both crossed sides are dimension lists whose size is proven before
+    # they are broadcast, so the product grows with the dimensions only.
     grid = dated.crossJoin(broadcast_small(clinic_dim(clinics))).crossJoin(broadcast_small(modality_dim(modalities)))
     columns = [
         "date",

@@ -6,10 +6,9 @@ to 28 February, where the row with the earlier original date wins (values are
 not summed). The ``merge`` rule instead sums 29 February into the 28th, so
 prior totals are preserved.
 
-The year is computed inside the plan as a one-row aggregate joined to the
-prior rows, so the current-year facts are computed once and nothing is
-collected to the driver. An empty current year fails the job when that row is
-evaluated.
+The year is computed inside the plan as a scalar subquery over the current
+extract, so nothing is collected to the driver, and an empty current year
+fails the job when the subquery runs.
 """
 
 from __future__ import annotations
@@ -39,9 +38,10 @@ def current_year(current: DataFrame, day_col: str = "ce_start") -> DataFrame:
     )
 
 
-def _with_year(prior: DataFrame, year: DataFrame) -> DataFrame:
-    # A global aggregate has exactly one row, so this broadcast is bounded.
-    return prior.crossJoin(F.broadcast(year))
+def _is_leap(year: DataFrame) -> F.Column:
+    """Whether the reporting year of ``year`` (see :func:`current_year`) is a
+    leap year, as a scalar subquery."""
+    return year.select("is_leap").scalar()
 
 
 def _renamed(df: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def align_prior_year(prior: DataFrame, year: DataFrame, leap_day: str = "referen
         )
     if leap_day != "reference":
         raise ValueError("leap_day must be 'reference' or 'merge'")
-    kept = _with_year(prior, year).where(F.col("is_leap") | ~is_feb29("ce_start"))
+    kept = prior.where(_is_leap(year) | ~is_feb29("ce_start"))
     shifted = kept.withColumn("date", shift_one_year("ce_start"))
     # Original dates are unique within a key of the extract, so the earliest
     # one identifies a single row; min_by aggregates partially before the
@@ -100,11 +100,9 @@ def discarded_prior_rows(prior: DataFrame, year: DataFrame) -> DataFrame:
     date with an earlier original date.
     """
     cols = ["ce_start", "ce_site", "ex_type", "exams", "revenue"]
-    dated = _with_year(prior, year)
-    not_leap = dated.where(~F.col("is_leap") & is_feb29("ce_start")).select(
-        *cols, F.lit("not_leap").alias("reason")
-    )
-    kept = dated.where(F.col("is_leap") | ~is_feb29("ce_start")).withColumn("date", shift_one_year("ce_start"))
+    leap = _is_leap(year)
+    not_leap = prior.where(~leap & is_feb29("ce_start")).select(*cols, F.lit("not_leap").alias("reason"))
+    kept = prior.where(leap | ~is_feb29("ce_start")).withColumn("date", shift_one_year("ce_start"))
     earliest = F.min("ce_start").over(Window.partitionBy("date", "ce_site", "ex_type"))
     duplicates = (
         kept.withColumn("earliest", earliest)
