@@ -33,11 +33,13 @@ class ReportRun:
     """The clock and calendar of one run.
 
     ``as_of`` is the run date. Fiscal years start on the first day of
-    ``fy_start_month``.
+    ``fy_start_month``. ``reporting_year`` fixes the year that decides the
+    leap-day rule; by default it is the year of the earliest current-year day.
     """
 
     as_of: dt.date
     fy_start_month: int = 7
+    reporting_year: int | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "as_of", _as_date(self.as_of))

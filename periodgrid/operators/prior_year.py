@@ -38,6 +38,13 @@ def current_year(current: DataFrame, day_col: str = "ce_start") -> DataFrame:
     )
 
 
+def fixed_year(spark, year: int) -> DataFrame:
+    """The one-row frame of :func:`current_year` for a given reporting year."""
+    return spark.range(1).select(F.lit(year).cast(T.IntegerType()).alias("current_year")).select(
+        "current_year", is_leap_year("current_year").alias("is_leap")
+    )
+
+
 def _is_leap(year: DataFrame) -> F.Column:
     """Whether the reporting year of ``year`` (see :func:`current_year`) is a
     leap year, as a scalar subquery."""

@@ -27,7 +27,7 @@ from periodgrid.operators import facts
 from periodgrid.operators.calendar import date_spine, parse_holidays, period_flags
 from periodgrid.operators.grid import GRID_KEY, clinic_dim, dense_grid, modality_dim
 from periodgrid.operators.joins import broadcast_small
-from periodgrid.operators.prior_year import align_prior_year, current_year
+from periodgrid.operators.prior_year import align_prior_year, current_year, fixed_year
 from periodgrid.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 
 
@@ -59,7 +59,10 @@ def snapshot_inputs(
     current and prior extracts instead of computing them, and ``dates`` (a
     ``date`` column) limits the grid to those dates."""
     current, prior = year_facts if year_facts is not None else facts.year_facts(tables, run)
-    year = current_year(current)
+    if run.reporting_year is not None:
+        year = fixed_year(current.sparkSession, run.reporting_year)
+    else:
+        year = current_year(current)
     aligned = align_prior_year(prior, year, leap_day)
     calendar = period_flags(tables["fiscal_dates"], run)
     spine = date_spine(tables["fiscal_dates"], current, aligned)

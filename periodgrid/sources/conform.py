@@ -71,3 +71,11 @@ def conform_extract(df: DataFrame, name: str, renames: dict[str, dict[str, str]]
     """Rename, parse the ``date`` column and clear NaN markers of one extract."""
     mapping = (renames or EXTRACT_RENAMES).get(name, {})
     return nan_to_null(conform_dates(rename_columns(df, mapping)))
+
+
+def export_types(df: DataFrame, measures: tuple[str, ...], date_columns: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Types for hand-off to a file or a loose client: ``measures`` as DOUBLE,
+    dates as ISO ``yyyy-MM-dd`` text."""
+    fixes = {m: F.col(m).cast(T.DoubleType()) for m in measures if m in df.columns}
+    fixes.update({d: F.date_format(d, "yyyy-MM-dd") for d in date_columns if d in df.columns})
+    return df.withColumns(fixes)

@@ -1,4 +1,4 @@
-"""Reading extracts from relational databases.
+"""Reading extracts from relational databases or Spark SQL.
 
 A query runs in the source database and its aliases become column names. For
 large tables, :func:`read_table_parallel` splits the read into ranges of a
@@ -64,3 +64,19 @@ def load_named_queries(
         for file_name, text in queries.items():
             frames[extract_name(file_name)] = read_query(spark, url, text, properties)
     return frames
+
+
+def load_named_sql(spark: SparkSession, queries: Mapping[str, str], register: bool = True) -> dict[str, DataFrame]:
+    """Run named Spark SQL queries, in order, into one namespace.
+
+    Names are file names up to the first dot; a later query wins a clash.
+    With ``register`` each result is also a temporary view under its name, so
+    later queries can read earlier ones.
+    """
+    frames: dict[str, DataFrame] = {}
+    for file_name, text in queries.items():
+        name = extract_name(file_name)
+        frames[name] = spark.sql(text)
+        if register:
+            frames[name].createOrReplaceTempView(name)
+    return frames

@@ -256,3 +256,18 @@ def test_calendar_attribute_check_reports_wrong_attributes(spark, data_dir):
     )
     got = sorted((r.attribute, r.calendar_value, r.rule_value) for r in calendar_attribute_check(wrong).collect())
     assert got == [("financial_week", "99", "28"), ("month_name", "Jan", "January")]
+
+
+def test_reporting_year_override(spark):
+    # current facts start in 2024, but the run fixes the reporting year to 2025
+    t = _snapshot_tables(
+        spark,
+        case_event=case_rows((1, "2024-07-10 09:00:00", "A1"), (2, "2024-02-29 09:00:00", "A1")),
+        case_procedure=[(10, 1, 100, 2), (11, 2, 100, 3)],
+        fiscal_dates=calendar_rows("2025-02-27", "2025-03-01"),
+    )
+    detected = snapshot.build_snapshot(t, RUN).where(F.col("date") == F.lit(d("2025-02-28"))).collect()
+    assert {r.exams_prior for r in detected} == {3.0, 0.0}
+    fixed = ReportRun("2025-06-15", reporting_year=2025)
+    rows = snapshot.build_snapshot(t, fixed).where(F.col("date") == F.lit(d("2025-02-28"))).collect()
+    assert {r.exams_prior for r in rows} == {0.0}

@@ -6,7 +6,6 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from periodgrid.operators.audits import contract_violations, duplicate_procedure_rows
 from periodgrid.plans.publishing import CSV_OPTIONS, export_csv
@@ -14,7 +13,8 @@ from periodgrid.schemas import SNAPSHOT
 from periodgrid.sinks.folder_table import CommitConflict, FolderTable
 from periodgrid.sinks.jdbc_table import create_table_sql, swap_sql
 from periodgrid.sinks.publish import ContractViolation, publish_snapshot
-from periodgrid.sources.conform import conform_extract, rename_columns
+from periodgrid.sources.conform import conform_extract, export_types, rename_columns
+from periodgrid.sources.jdbc import extract_name, load_named_sql
 from tests.tables import d
 
 
@@ -139,4 +139,15 @@ def test_reporting_table_sql():
 
 def test_snapshot_schema_has_the_declared_columns():
     assert len(SNAPSHOT.fields) == 24 and not SNAPSHOT["date"].nullable
-    assert F is not None
+
+
+def test_export_types(spark):
+    out = export_types(_snap(spark, [_row()]), ("exams", "revenue"))
+    row = out.first()
+    assert row.date == "2025-01-10" and isinstance(row.exams, float)
+
+
+def test_named_sql_extracts(spark):
+    frames = load_named_sql(spark, {"fetch_one.sql": "SELECT 1 AS x", "fetch_two.sql": "SELECT x + 1 AS y FROM fetch_one"})
+    assert extract_name("fetch_budget.sql") == "fetch_budget"
+    assert frames["fetch_two"].first().y == 2
