@@ -82,15 +82,29 @@ def revenue_lost_in_joins(tables) -> DataFrame:
     )
 
 
-def _copies(df: DataFrame, key: str, columns: list[str], what: str) -> DataFrame:
-    """Keys held by two or more rows, failing when copies disagree in any column."""
+def _copies(df: DataFrame, key: str, columns: list[str], what: str, text_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Keys held by two or more rows, failing when copies disagree in any column.
+
+    ``columns`` are compared by their minimum and maximum and reported;
+    ``text_columns`` are compared through a 64-bit hash of each value, so every
+    aggregation buffer has a fixed width and the check runs as a hash
+    aggregation that combines copies on each task before the shuffle. NULLs are
+    compared by counting the non-NULL values.
+    """
+    checked = [(c, F.col(c)) for c in columns] + [(c, F.xxhash64(c)) for c in text_columns]
     aggs = [F.count("*").alias("copies")]
-    for c in columns:
-        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"), F.count(c).alias(f"n_{c}")]
+    for name, value in checked:
+        aggs += [
+            F.min(value).alias(f"min_{name}"),
+            F.max(value).alias(f"max_{name}"),
+            F.count(name).alias(f"n_{name}"),
+        ]
     g = df.groupBy(key).agg(*aggs).where(F.col("copies") >= 2)
     disagree = None
-    for c in columns:
-        d = (F.col(f"min_{c}") != F.col(f"max_{c}")) | ((F.col(f"n_{c}") != 0) & (F.col(f"n_{c}") != F.col("copies")))
+    for name, _ in checked:
+        d = (F.col(f"min_{name}") != F.col(f"max_{name}")) | (
+            (F.col(f"n_{name}") != 0) & (F.col(f"n_{name}") != F.col("copies"))
+        )
         d = F.coalesce(d, F.lit(False))
         disagree = d if disagree is None else disagree | d
     # The check sits in a column every caller keeps, so pruning cannot drop it.
@@ -115,8 +129,8 @@ def duplicate_procedure_rows(procedures: DataFrame) -> DataFrame:
 
 def journal_duplicate_lines(journal: DataFrame) -> DataFrame:
     """Journal line ids loaded more than once, with the revenue the copies add."""
-    cols = ["jo_at_serial", "jo_ref_key", "jo_amount", "jo_account", "jo_posted", "jo_memo"]
-    g = _copies(journal, "jo_serial", cols, "jo_serial")
+    cols = ["jo_at_serial", "jo_ref_key", "jo_amount", "jo_posted"]
+    g = _copies(journal, "jo_serial", cols, "jo_serial", text_columns=("jo_account", "jo_memo"))
     return g.select(
         "jo_serial",
         "copies",

@@ -151,3 +151,18 @@ def test_named_sql_extracts(spark):
     frames = load_named_sql(spark, {"fetch_one.sql": "SELECT 1 AS x", "fetch_two.sql": "SELECT x + 1 AS y FROM fetch_one"})
     assert extract_name("fetch_budget.sql") == "fetch_budget"
     assert frames["fetch_two"].first().y == 2
+
+
+def test_disagreeing_text_in_journal_copies_fails(spark):
+    from periodgrid.operators.audits import journal_duplicate_lines
+    from tests.tables import journal_rows
+
+    rows = journal_rows((1, 10, 100, 5), (1, 10, 100, 5), (2, 11, 100, None), (2, 11, 100, None))
+    ok = spark.createDataFrame(rows, "jo_serial long, jo_at_serial long, jo_ref_key long, jo_amount decimal(18,2), "
+                               "jo_account string, jo_posted timestamp_ntz, jo_memo string")
+    got = {r.jo_serial: (r.copies, r.excess_amount) for r in journal_duplicate_lines(ok).collect()}
+    assert got[1][0] == 2 and float(got[1][1]) == 5.0 and got[2] == (2, None)
+    # made-up copies that differ only in their memo text
+    memo = [rows[0], (*rows[1][:6], "changed memo")]
+    with pytest.raises(Exception, match="disagree"):
+        journal_duplicate_lines(spark.createDataFrame(memo, ok.schema)).collect()
