@@ -13,11 +13,12 @@ fails the job when the subquery runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from periodgrid.functions import is_feb29, is_leap_year, shift_one_year
+from periodgrid.operators.joins import broadcast_small
 from periodgrid.schemas import AMOUNT_SUM
 
 ALIGNED_KEY = ("date", "clinic_key", "modality_key")
@@ -61,15 +62,40 @@ def _renamed(df: DataFrame) -> DataFrame:
     )
 
 
+def _beaten_by_the_28th(rows: DataFrame, prior: DataFrame) -> tuple[DataFrame, F.Column]:
+    """``rows`` joined to the 28 February keys of ``prior``, and a column that is
+    true for 29 February rows whose codes (NULLs equal) also have a 28 February
+    row in the same year; after the one-year shift
+    both land on 28 February and the 28th, the earlier original date, wins.
+
+    Only these rows can collide, so one lookup of a single day's keys replaces
+    an aggregation or a window over the whole extract; that day holds at most
+    one row per clinic and modality, and its size is checked before broadcast.
+    """
+    d = F.col("ce_start")
+    keys = prior.where((F.month(d) == 2) & (F.dayofmonth(d) == 28)).select(
+        F.year(d).alias("_y28"), F.col("ce_site").alias("_s28"), F.col("ex_type").alias("_t28"), F.lit(True).alias("_has28")
+    )
+    cond = (
+        is_feb29(d)
+        & (F.year(d) == F.col("_y28"))
+        & F.col("ce_site").eqNullSafe(F.col("_s28"))
+        & F.col("ex_type").eqNullSafe(F.col("_t28"))
+    )
+    joined = rows.join(broadcast_small(keys), cond, "left")
+    return joined, F.coalesce(F.col("_has28"), F.lit(False))
+
+
 def align_prior_year(prior: DataFrame, year: DataFrame, leap_day: str = "reference") -> DataFrame:
     """Shift a prior-year extract (``ce_start, ce_site, ex_type, exams, revenue``)
     forward one year.
 
     ``leap_day="reference"``: drop 29 February when the reporting year is not a
-    leap year, then keep the earliest original date per shifted key.
-    ``leap_day="merge"``: keep every row and sum rows that share a shifted key.
-    NULL codes compare equal in both. Output: ``date, clinic_key,
-    modality_key, exams_prior, revenue_prior``.
+    leap year; otherwise a 29 February row lands on 28 February and loses to a
+    28 February row of the same codes (the earlier original date), values not
+    summed. ``leap_day="merge"``: keep every row and sum rows that share a
+    shifted key. NULL codes compare equal in both. Output: ``date, clinic_key,
+    modality_key, exams_prior, revenue_prior``, one row per key.
     """
     if leap_day == "merge":
         shifted = prior.withColumn("date", shift_one_year("ce_start"))
@@ -81,20 +107,15 @@ def align_prior_year(prior: DataFrame, year: DataFrame, leap_day: str = "referen
     if leap_day != "reference":
         raise ValueError("leap_day must be 'reference' or 'merge'")
     kept = prior.where(_is_leap(year) | ~is_feb29("ce_start"))
-    shifted = kept.withColumn("date", shift_one_year("ce_start"))
-    # Original dates are unique within a key of the extract, so the earliest
-    # one identifies a single row; min_by aggregates partially before the
-    # shuffle instead of sorting each key.
-    first = shifted.groupBy("date", "ce_site", "ex_type").agg(
-        F.min_by(F.struct("exams", "revenue"), "ce_start").alias("first")
-    )
+    joined, beaten = _beaten_by_the_28th(kept, prior)
+    survivors = joined.where(~beaten)
     return _renamed(
-        first.select(
-            "date",
+        survivors.select(
+            shift_one_year("ce_start").alias("date"),
             "ce_site",
             "ex_type",
-            F.col("first.exams").alias("exams_prior"),
-            F.col("first.revenue").alias("revenue_prior"),
+            F.col("exams").alias("exams_prior"),
+            F.col("revenue").alias("revenue_prior"),
         )
     )
 
@@ -109,11 +130,7 @@ def discarded_prior_rows(prior: DataFrame, year: DataFrame) -> DataFrame:
     cols = ["ce_start", "ce_site", "ex_type", "exams", "revenue"]
     leap = _is_leap(year)
     not_leap = prior.where(~leap & is_feb29("ce_start")).select(*cols, F.lit("not_leap").alias("reason"))
-    kept = prior.where(leap | ~is_feb29("ce_start")).withColumn("date", shift_one_year("ce_start"))
-    earliest = F.min("ce_start").over(Window.partitionBy("date", "ce_site", "ex_type"))
-    duplicates = (
-        kept.withColumn("earliest", earliest)
-        .where(F.col("ce_start") > F.col("earliest"))
-        .select(*cols, F.lit("duplicate").alias("reason"))
-    )
+    kept = prior.where(leap | ~is_feb29("ce_start"))
+    joined, beaten = _beaten_by_the_28th(kept, prior)
+    duplicates = joined.where(beaten).select(*cols, F.lit("duplicate").alias("reason"))
     return not_leap.unionByName(duplicates)
