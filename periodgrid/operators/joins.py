@@ -24,25 +24,23 @@ def _estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_small(
+def proven_small(
     df: DataFrame,
     max_rows: int = BROADCAST_MAX_ROWS,
     max_bytes: int = BROADCAST_MAX_BYTES,
     remember: bool = True,
-) -> DataFrame:
-    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows.
+) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
 
     The row bound is proven by a count that stops after ``max_rows + 1`` rows;
     the proof is remembered per plan (unless ``remember`` is false, as for
-    data of one micro-batch), and the optimizer's size estimate is
-    checked against ``max_bytes`` on every call, so a table that has grown is
-    not broadcast on an old proof. A side that fails either check is returned
-    unhinted: the planner then shuffles both sides, and adaptive execution may
-    still switch strategy from the sizes it measures.
+    data of one micro-batch), and the optimizer's size estimate is checked
+    against ``max_bytes`` on every call, so a table that has grown is not
+    treated as small on an old proof.
     """
     estimate = _estimated_bytes(df)
     if estimate is not None and estimate > max_bytes:
-        return df
+        return False
     key = None
     if remember:
         try:
@@ -54,4 +52,19 @@ def broadcast_small(
         small = df.limit(max_rows + 1).count() <= max_rows
         if key is not None:
             _PROVEN[key] = small
-    return F.broadcast(df) if small else df
+    return small
+
+
+def broadcast_small(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+    remember: bool = True,
+) -> DataFrame:
+    """Hint a broadcast when :func:`proven_small` holds for ``df``.
+
+    A larger side is returned unhinted: the planner then shuffles both sides,
+    and adaptive execution may still switch strategy from the sizes it
+    measures.
+    """
+    return F.broadcast(df) if proven_small(df, max_rows, max_bytes, remember) else df

@@ -3,10 +3,11 @@
 New rows land as files in a source folder and are read with Structured
 Streaming and handled per micro-batch in ``foreachBatch``:
 
-1. The batch is joined to the static case, transaction and exam tables. The
-   static tables are first narrowed to the keys the batch holds, by a
-   semi-join with the batch's distinct keys, broadcast after a size check; so
-   a micro-batch never shuffles the large static tables, only reads them.
+1. The batch is joined to the static case, transaction and exam tables. For
+   a small increment the static tables are first narrowed to the keys the
+   batch holds, by a semi-join with the batch's distinct keys, broadcast
+   after a size check; so such a micro-batch never shuffles the large static
+   tables, only reads them. A bulk batch joins them as they are.
 2. The batch's partial daily sums are added to the result table, a
    :class:`~periodgrid.sinks.folder_table.FolderTable` (union and group by, so
    existing keys are updated and new keys inserted). The table is the state:
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from periodgrid.operators import facts
-from periodgrid.operators.joins import broadcast_small
+from periodgrid.operators.joins import proven_small
 from periodgrid.schemas import AMOUNT_SUM, INPUTS
 from periodgrid.sinks.folder_table import FolderTable
 
@@ -92,9 +93,23 @@ def stream_table(spark: SparkSession, folder: str, table: str, max_files_per_tri
     return read_stream(spark, folder, table, max_files_per_trigger, file_glob=f"{table}.parquet")
 
 
-def _narrowed(static: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Rows of a static table whose ``key`` occurs in ``keys`` (one column of that name)."""
-    return static.join(broadcast_small(keys.distinct(), remember=False), key, "left_semi")
+#: Largest number of distinct keys of a micro-batch for which the static tables
+#: are narrowed to those keys first; a bulk batch joins them as they are.
+NARROW_MAX_KEYS = 100_000
+
+
+def _narrowed(static: DataFrame, key: str, keys: DataFrame | None) -> DataFrame:
+    """Rows of a static table whose ``key`` occurs in ``keys`` (one column of
+    that name), by a broadcast semi-join; ``keys`` None keeps every row."""
+    if keys is None:
+        return static
+    return static.join(F.broadcast(keys), key, "left_semi")
+
+
+def _small_keys(keys: DataFrame) -> DataFrame | None:
+    """The distinct ``keys`` of a batch when they are proven few, else None."""
+    distinct = keys.distinct()
+    return distinct if proven_small(distinct, max_rows=NARROW_MAX_KEYS, remember=False) else None
 
 
 def volume_delta(procedures: DataFrame, tables, window: facts.DayWindow) -> DataFrame:
@@ -102,7 +117,8 @@ def volume_delta(procedures: DataFrame, tables, window: facts.DayWindow) -> Data
     rows = procedures.select("cx_ce_serial", "cx_key", "cx_quantity").join(
         facts.exam_types(tables), F.col("cx_key") == F.col("ex_serial")
     )
-    cases = _narrowed(facts.cases_in(tables, window), "ce_serial", rows.select(F.col("cx_ce_serial").alias("ce_serial")))
+    case_keys = _small_keys(rows.select(F.col("cx_ce_serial").alias("ce_serial")))
+    cases = _narrowed(facts.cases_in(tables, window), "ce_serial", case_keys)
     return (
         rows.join(cases, F.col("cx_ce_serial") == F.col("ce_serial"))
         .groupBy(*KEY)
@@ -115,12 +131,11 @@ def revenue_delta(lines: DataFrame, tables, window: facts.DayWindow) -> DataFram
     rows = lines.select("jo_at_serial", "jo_ref_key", "jo_amount").join(
         facts.exam_types(tables), F.col("jo_ref_key") == F.col("ex_serial")
     )
-    tx = _narrowed(
-        tables["account_transact"].select("at_serial", "at_source_key"),
-        "at_serial",
-        rows.select(F.col("jo_at_serial").alias("at_serial")),
-    )
-    cases = _narrowed(facts.cases_in(tables, window), "ce_serial", tx.select(F.col("at_source_key").alias("ce_serial")))
+    tx_keys = _small_keys(rows.select(F.col("jo_at_serial").alias("at_serial")))
+    tx = _narrowed(tables["account_transact"].select("at_serial", "at_source_key"), "at_serial", tx_keys)
+    # Transactions of few keys have at most as many cases.
+    case_keys = None if tx_keys is None else tx.select(F.col("at_source_key").alias("ce_serial")).distinct()
+    cases = _narrowed(facts.cases_in(tables, window), "ce_serial", case_keys)
     case_tx = tx.join(cases, F.col("at_source_key") == F.col("ce_serial"))
     return (
         rows.join(case_tx, F.col("jo_at_serial") == F.col("at_serial"))
