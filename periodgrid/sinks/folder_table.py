@@ -11,7 +11,9 @@ HDFS and on local and object-store file systems. Readers take the highest
 commit. A stop during a write therefore leaves either all old or all new rows,
 a rerun never doubles rows, and two concurrent writers cannot both commit the
 same sequence number. Earlier versions stay on disk for readers still using
-them; removing them is left to the operators of the storage.
+them. A table opened with ``keep_own`` removes versions that it wrote itself in
+this run once ``keep_own`` newer ones are committed (a stream commits a
+version per micro-batch); versions from other runs are never removed.
 
 The file-system calls go through Hadoop's ``FileSystem`` API of the session,
 so the same code works for any path scheme the cluster is configured for.
@@ -42,10 +44,21 @@ class Commit:
 class FolderTable:
     """A table in ``path`` replaced by atomic commits; ``fmt`` is ``parquet`` or ``csv``."""
 
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fmt: str = "parquet",
+        options: dict | None = None,
+        keep_own: int | None = None,
+    ):
         if fmt not in ("parquet", "csv"):
             raise ValueError("fmt must be 'parquet' or 'csv'")
+        if keep_own is not None and keep_own < 1:
+            raise ValueError("keep_own must be at least 1")
         self.spark = spark
+        self.keep_own = keep_own
+        self._own_versions: list[str] = []
         self.path = path.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
@@ -143,7 +156,18 @@ class FolderTable:
         """Write ``df`` as a new version and commit it; readers switch at the commit."""
         expected = self.latest()
         version = self._write_version(df, partition_by)
-        return self._commit(version, batch, rows, expected)
+        commit = self._commit(version, batch, rows, expected)
+        self._own_versions.append(version)
+        self._drop_old_own_versions()
+        return commit
+
+    def _drop_old_own_versions(self) -> None:
+        """Remove versions written by this object beyond the newest ``keep_own``."""
+        if self.keep_own is None:
+            return
+        while len(self._own_versions) > self.keep_own:
+            old = self._own_versions.pop(0)
+            self._fs.delete(self._Path(f"{self.path}/{old}"), True)
 
     def last_batch(self) -> int | None:
         commit = self.latest()

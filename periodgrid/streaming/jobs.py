@@ -24,7 +24,7 @@ def journal_stream_daily_revenue(spark: SparkSession, tables_dir: str, work: str
     """Daily revenue of the trailing window, consuming the journal as a stream."""
     tables, run = open_run(spark, tables_dir)
     work = work or work_folder(spark, "journal-stream")
-    result = FolderTable(spark, f"{work}/result")
+    result = FolderTable(spark, f"{work}/result", keep_own=2)
     lines = ds.stream_table(spark, tables_dir, "account_journal")
     _run_to_end(ds.stream_daily_revenue(lines, tables, facts.trailing_window(run), result, f"{work}/checkpoint"))
     return result.read(ds.REVENUE_SCHEMA)
@@ -34,7 +34,7 @@ def case_stream_daily_volume(spark: SparkSession, tables_dir: str, work: str | N
     """Daily volume of the trailing window, consuming procedure rows as a stream."""
     tables, run = open_run(spark, tables_dir)
     work = work or work_folder(spark, "procedure-stream")
-    result = FolderTable(spark, f"{work}/result")
+    result = FolderTable(spark, f"{work}/result", keep_own=2)
     procedures = ds.stream_table(spark, tables_dir, "case_procedure")
     _run_to_end(ds.stream_daily_volume(procedures, tables, facts.trailing_window(run), result, f"{work}/checkpoint"))
     return result.read(ds.VOLUME_SCHEMA)
@@ -44,7 +44,7 @@ def daily_fact_incremental_merge(spark: SparkSession, tables_dir: str, work: str
     """The full daily fact of the trailing window, maintained by merging arrivals."""
     tables, run = open_run(spark, tables_dir)
     work = work or work_folder(spark, "fact-merge")
-    result = FolderTable(spark, f"{work}/result")
+    result = FolderTable(spark, f"{work}/result", keep_own=2)
     procedures = ds.stream_table(spark, tables_dir, "case_procedure")
     lines = ds.stream_table(spark, tables_dir, "account_journal")
     _run_to_end(ds.stream_daily_fact(procedures, lines, tables, facts.trailing_window(run), result, f"{work}/checkpoint"))
@@ -55,8 +55,8 @@ def snapshot_incremental_refresh(spark: SparkSession, tables_dir: str, work: str
     """The snapshot kept current by rebuilding only the dates that arrivals touch."""
     tables, run = open_run(spark, tables_dir)
     work = work or work_folder(spark, "snapshot-refresh")
-    state = FolderTable(spark, f"{work}/state")
-    target = FolderTable(spark, f"{work}/snapshot")
+    state = FolderTable(spark, f"{work}/state", keep_own=2)
+    target = FolderTable(spark, f"{work}/snapshot", keep_own=2)
     procedures = ds.stream_table(spark, tables_dir, "case_procedure")
     lines = ds.stream_table(spark, tables_dir, "account_journal")
     _run_to_end(stream_snapshot_refresh(procedures, lines, tables, run, state, target, f"{work}/checkpoint"))

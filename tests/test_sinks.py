@@ -166,3 +166,18 @@ def test_disagreeing_text_in_journal_copies_fails(spark):
     memo = [rows[0], (*rows[1][:6], "changed memo")]
     with pytest.raises(Exception, match="disagree"):
         journal_duplicate_lines(spark.createDataFrame(memo, ok.schema)).collect()
+
+
+def test_own_old_versions_are_removed_when_asked(spark):
+    import os
+
+    path = tempfile.mkdtemp(prefix="pg-keep-") + "/table"
+    first = FolderTable(spark, path)
+    first.replace(_snap(spark, [_row("A1")]))
+    own = FolderTable(spark, path, keep_own=1)
+    for key in ("B1", "B2", "B3"):
+        own.replace(_snap(spark, [_row(key)]))
+    versions = sorted(v for v in os.listdir(path) if v.startswith("v-"))
+    # the version of the other run stays; of this run's three, only the newest
+    assert len(versions) == 2 and first.commits()[0].version in versions
+    assert [r.clinic_key for r in own.read(SNAPSHOT).collect()] == ["B3"]
