@@ -7,10 +7,11 @@ dates, restated budget lines and two holidays on one date multiply rows, and
 clinics sharing a short name each get the full budget. Facts for codes missing
 from the dimensions do not reach the grid.
 
-All three fact joins use one key (date, clinic key, modality key). The budget
-is keyed by short names, so it is first mapped onto keys through the broadcast
-clinic and modality lists; the grid is then shuffled once and stays partitioned
-for all three joins.
+The fact joins use one key (date, clinic key, modality key). The budget is
+keyed by short names, so it is first mapped onto keys through the broadcast
+clinic and modality lists; current and prior actuals are combined into one
+row per key; the grid is then shuffled once and stays partitioned for both
+joins.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from periodgrid.config import ReportRun
 from periodgrid.functions import zero_if_missing_sql
@@ -28,7 +30,7 @@ from periodgrid.operators.calendar import date_spine, parse_holidays, period_fla
 from periodgrid.operators.grid import GRID_KEY, clinic_dim, dense_grid, modality_dim
 from periodgrid.operators.joins import broadcast_small
 from periodgrid.operators.prior_year import align_prior_year, current_year, fixed_year
-from periodgrid.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
+from periodgrid.schemas import AMOUNT_SUM, SNAPSHOT, SNAPSHOT_COLUMNS
 
 
 MEASURES = ("budget_exams", "budget_revenue", "exams", "revenue", "exams_prior", "revenue_prior")
@@ -91,25 +93,52 @@ def budget_by_key(budget: DataFrame, clinics: DataFrame, modalities: DataFrame)
     )
 
 
-def assemble_snapshot(
-    grid: DataFrame, budget: DataFrame, current: DataFrame, aligned: DataFrame, holidays: DataFrame
-) -> DataFrame:
-    """Join the measures and holidays onto the grid and cast to the 24 columns."""
+def actuals_by_key(current: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Current and aligned prior-year actuals side by side, one row per key.
+
+    Each input holds at most one row per (date, clinic key, modality key), so
+    summing the union only places a key's current and prior figures in one
+    row; the grid then needs one join for both. Keys with a NULL code can
+    never match a grid cell and are left out.
+    """
     cur = current.select(
         F.col("ce_start").alias("date"),
         F.col("ce_site").alias("clinic_key"),
         F.col("ex_type").alias("modality_key"),
-        "exams",
-        "revenue",
+        F.col("exams").cast(T.LongType()).alias("exams"),
+        F.col("revenue").cast(AMOUNT_SUM).alias("revenue"),
+        F.lit(None).cast(T.LongType()).alias("exams_prior"),
+        F.lit(None).cast(AMOUNT_SUM).alias("revenue_prior"),
+    )
+    pri = aligned.select(
+        "date",
+        "clinic_key",
+        "modality_key",
+        F.lit(None).cast(T.LongType()).alias("exams"),
+        F.lit(None).cast(AMOUNT_SUM).alias("revenue"),
+        F.col("exams_prior").cast(T.LongType()).alias("exams_prior"),
+        F.col("revenue_prior").cast(AMOUNT_SUM).alias("revenue_prior"),
+    )
+    both = cur.unionByName(pri).where(F.col("clinic_key").isNotNull() & F.col("modality_key").isNotNull())
+    return both.groupBy(*GRID_KEY).agg(
+        F.sum("exams").alias("exams"),
+        F.sum("revenue").cast(AMOUNT_SUM).alias("revenue"),
+        F.sum("exams_prior").alias("exams_prior"),
+        F.sum("revenue_prior").cast(AMOUNT_SUM).alias("revenue_prior"),
     )
+
+
+def assemble_snapshot(
+    grid: DataFrame, budget: DataFrame, current: DataFrame, aligned: DataFrame, holidays: DataFrame
+) -> DataFrame:
+    """Join the measures and holidays onto the grid and cast to the 24 columns."""
     key = list(GRID_KEY)
     hol = broadcast_small(
         holidays.where(F.col("holiday_date").isNotNull()).select("holiday_date", "public_holiday")
     )
     joined = (
         grid.join(budget, key, "left")
-        .join(cur, key, "left")
-        .join(aligned, key, "left")
+        .join(actuals_by_key(current, aligned), key, "left")
         .join(hol, F.col("date") == F.col("holiday_date"), "left")
     )
     # One projection given as SQL text: the six measures zero-filled, every
