@@ -67,10 +67,16 @@ def yoy_growth_by_modality(snapshot: DataFrame, run: ReportRun) -> DataFrame:
 
 
 def weekly_fiscal_rollup(snapshot: DataFrame) -> DataFrame:
-    """Totals per fiscal year, fiscal week and clinic, with the first date and day count."""
-    return snapshot.groupBy("financial_year", "financial_week", "clinic_key").agg(
+    """Totals per fiscal year, fiscal week and clinic, with the first date and day count.
+
+    Rows are summed per date first, so the day count is a plain count of the
+    second level instead of a distinct count over every row.
+    """
+    keys = ["financial_year", "financial_week", "clinic_key"]
+    per_day = snapshot.groupBy(*keys, "date").agg(*(F.sum(m).alias(m) for m in _SIX))
+    return per_day.groupBy(*keys).agg(
         F.min("date").alias("week_start"),
-        F.count_distinct("date").alias("days"),
+        F.count("*").alias("days"),
         *(F.sum(m).alias(m) for m in _SIX),
     )
 
@@ -80,8 +86,12 @@ def budget_without_activity(snapshot: DataFrame, run: ReportRun) -> DataFrame:
     rows = snapshot.where(
         _between("date", run.fy_start, run.as_of) & (F.col("budget_exams") > 0) & (F.col("exams") == 0)
     )
-    return rows.groupBy("clinic_key", "modality_key").agg(
-        F.count_distinct("date").alias("days"),
+    keys = ["clinic_key", "modality_key"]
+    per_day = rows.groupBy(*keys, "date").agg(
+        F.sum("budget_exams").alias("budget_exams"), F.sum("budget_revenue").alias("budget_revenue")
+    )
+    return per_day.groupBy(*keys).agg(
+        F.count("*").alias("days"),
         F.sum("budget_exams").alias("missed_budget_exams"),
         F.sum("budget_revenue").alias("missed_budget_revenue"),
     )
@@ -90,8 +100,10 @@ def budget_without_activity(snapshot: DataFrame, run: ReportRun) -> DataFrame:
 def holiday_day_totals(snapshot: DataFrame) -> DataFrame:
     """Totals on each public holiday, with the number of clinics."""
     rows = snapshot.where(F.col("public_holiday").isNotNull())
-    return rows.groupBy("date", "public_holiday").agg(
-        F.count_distinct("clinic_key").alias("clinics"), *(F.sum(m).alias(m) for m in _SIX)
+    keys = ["date", "public_holiday"]
+    per_clinic = rows.groupBy(*keys, "clinic_key").agg(*(F.sum(m).alias(m) for m in _SIX))
+    return per_clinic.groupBy(*keys).agg(
+        F.count("clinic_key").alias("clinics"), *(F.sum(m).alias(m) for m in _SIX)
     )
 
 
@@ -108,14 +120,15 @@ def revenue_per_exam(full_fact: DataFrame) -> DataFrame:
 
 def future_dated_volume(full_fact: DataFrame, run: ReportRun) -> DataFrame:
     """Volume and revenue counted on days after the run date, per site."""
-    return (
+    per_day = (
         full_fact.where(F.col("ce_start") > F.lit(run.as_of))
-        .groupBy("ce_site")
-        .agg(
-            F.count_distinct("ce_start").alias("days"),
-            F.sum("exams").alias("exams"),
-            F.sum("revenue").alias("revenue"),
-        )
+        .groupBy("ce_site", "ce_start")
+        .agg(F.sum("exams").alias("exams"), F.sum("revenue").alias("revenue"))
+    )
+    return per_day.groupBy("ce_site").agg(
+        F.count("*").alias("days"),
+        F.sum("exams").alias("exams"),
+        F.sum("revenue").cast(T.DecimalType(38, 2)).alias("revenue"),
     )
 
 
