@@ -70,3 +70,23 @@ def test_spellings_sum_to_code_counts(spark, data_dir):
         for r in tables["case_event"].groupBy(F.trim(F.upper("ce_site")).alias("code")).agg(F.count("*").alias("n")).collect()
     }
     assert per_code == direct
+
+
+def test_extract_conform_keeps_rows_and_renames(spark, data_dir):
+    from periodgrid.plans import audits
+
+    folder = f"{data_dir}/odd"
+    tables, run = open_run(spark, folder)
+    got = {r.extract: r for r in audits.extract_conform(spark, folder).collect()}
+    assert got["dates"].rows == tables["fiscal_dates"].count()
+    assert got["budget"].rows == tables["budget"].count()
+    assert got["public_holidays"].rows == tables["public_holidays"].count()
+    assert got["current_year"].rows == daily.current_year_extract(spark, folder).count()
+    assert got["clinics"].columns == "clinic_key,clinic,clinic_description"
+    assert got["budget"].columns.split(",")[-2:] == ["budget_exams", "budget_revenue"]
+    assert got["prior_year"].columns == "date,clinic_key,modality_key,exams_prior,revenue_prior"
+    # typed holiday dates that cannot be read become NULL dates
+    unreadable = tables["public_holidays"].where(
+        ~F.coalesce(F.col("date_value").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"), F.lit(False))
+    ).count()
+    assert got["public_holidays"].null_dates == unreadable
