@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodgrid.operators import audits, calendar, facts, prior_year, snapshot
+from periodgrid.operators import audits, calendar, prior_year, snapshot
 from periodgrid.plans.common import open_run, year_facts
 from periodgrid.sources.conform import conform_extract
 
