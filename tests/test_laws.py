@@ -90,3 +90,41 @@ def test_extract_conform_keeps_rows_and_renames(spark, data_dir):
         ~F.coalesce(F.col("date_value").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"), F.lit(False))
     ).count()
     assert got["public_holidays"].null_dates == unreadable
+
+
+def test_hot_case_and_hot_transaction_are_counted_whole(spark):
+    """One case holds a third of all procedure rows and one transaction a third
+    of all journal lines (made-up rows); the daily fact equals a plain sum."""
+    from periodgrid.config import ReportRun
+    from periodgrid.operators import facts
+    from tests.tables import case_rows, exam_rows, journal_rows, make_tables, transact_rows
+
+    cases = [(i, f"2025-01-{1 + i % 28:02d} 09:00:00", "A" if i % 2 else "b ") for i in range(1, 301)]
+    procs = [(10_000 + i, 1 if i < 300 else 2 + i % 299, 100 + i % 3, 1 + i % 2) for i in range(900)]
+    txs = [(5_000 + i, i) for i in range(1, 301)]
+    lines = [(20_000 + i, 5_001 if i < 400 else 5_002 + i % 299, 100 + i % 3, 1 + i % 7) for i in range(1200)]
+    t = make_tables(
+        spark,
+        case_event=case_rows(*cases),
+        case_procedure=procs,
+        exams=exam_rows((100, "CT"), (101, "MR"), (102, "US")),
+        account_transact=transact_rows(*txs),
+        account_journal=journal_rows(*lines),
+    )
+    day = {c: start[:10] for c, start, _ in cases}
+    site = {c: s.strip().upper() for c, _, s in cases}
+    kind = {100: "CT", 101: "MR", 102: "US"}
+    want_volume, want_revenue = {}, {}
+    for _, case, exam, qty in procs:
+        k = (day[case], site[case], kind[exam])
+        want_volume[k] = want_volume.get(k, 0) + qty
+    tx_case = dict(txs)
+    for _, tx, exam, amount in lines:
+        case = tx_case[tx]
+        k = (day[case], site[case], kind[exam])
+        want_revenue[k] = want_revenue.get(k, 0) + amount
+    full = facts.daily_fact(t, facts.trailing_window(ReportRun("2025-06-15")), how="full").collect()
+    got_volume = {(str(r.ce_start), r.ce_site, r.ex_type): r.exams for r in full if r.exams is not None}
+    got_revenue = {(str(r.ce_start), r.ce_site, r.ex_type): float(r.revenue) for r in full if r.revenue is not None}
+    assert got_volume == want_volume
+    assert got_revenue == {k: float(v) for k, v in want_revenue.items()}
