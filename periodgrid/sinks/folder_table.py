@@ -71,26 +71,29 @@ class FolderTable:
     def _commit_dir(self):
         return self._Path(f"{self.path}/_commits")
 
-    def commits(self) -> list[Commit]:
+    def _commit_names(self) -> list[str]:
         d = self._commit_dir()
         if not self._fs.exists(d):
             return []
-        out = []
-        for status in self._fs.listStatus(d):
-            name = status.getPath().getName()
-            if not name.endswith(".json"):
-                continue
-            stream = self._fs.open(status.getPath())
-            try:
-                data = json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
-            finally:
-                stream.close()
-            out.append(Commit(int(name[:-5]), data["version"], data.get("batch"), data.get("rows")))
-        return sorted(out, key=lambda c: c.sequence)
+        names = [status.getPath().getName() for status in self._fs.listStatus(d)]
+        return sorted(n for n in names if n.endswith(".json"))
+
+    def _load(self, name: str) -> Commit:
+        stream = self._fs.open(self._Path(f"{self.path}/_commits/{name}"))
+        try:
+            data = json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+        finally:
+            stream.close()
+        return Commit(int(name[:-5]), data["version"], data.get("batch"), data.get("rows"))
+
+    def commits(self) -> list[Commit]:
+        """Every commit, oldest first."""
+        return [self._load(name) for name in self._commit_names()]
 
     def latest(self) -> Commit | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        """The newest commit; only its file is read (names sort by sequence)."""
+        names = self._commit_names()
+        return self._load(names[-1]) if names else None
 
     def exists(self) -> bool:
         return self.latest() is not None
