@@ -57,9 +57,10 @@ def daily_fact_backfill(spark: SparkSession, tables_dir: str, target: str | None
     fact = facts.daily_fact(tables, facts.DayWindow(), group_on="normalized", how="left")
     table = FolderTable(spark, target or work_folder(spark, "daily-fact"))
     out = fact.withColumn("fact_year", F.year("ce_start"))
-    # Partition columns are derived from the day; cluster rows by them so each
-    # task writes few files.
-    out = out.repartition("fact_year", "month")
+    # Cluster rows by the partition columns so each task writes few files; a
+    # rebalance (unlike a plain repartition) lets adaptive execution split a
+    # month that holds a large share of the rows over several tasks.
+    out = out.hint("rebalance", "fact_year", "month")
     table.replace(out, partition_by=["fact_year", "month"])
     stored = table.read()
     return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in DAILY_FACT.fields))
