@@ -6,13 +6,44 @@ with counts and digests of what its operator made.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodgrid.llm import suffix_dedup
+from periodgrid.llm import near_dedup, private_data, quality_votes, suffix_dedup, window_packing
+from periodgrid.llm.tables import stored
 from periodgrid.sources.tables import read_table
 
 
+def _joined(spans: Column) -> Column:
+    """Spans as one string of kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many strict matches of each kind it has, their digest, and all spans found."""
+    found = private_data.find_private_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_joined(F.col("base_spans")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, what the quality rules measure, and whether it stays."""
+    measured = stored(quality_votes.measure(read_table(spark, tables_dir, "documents"), carry=["doc_id"]), "quality-measures")
+    judged = quality_votes.judged(measured, quality_votes.good_probability(measured))
+    return judged.select("row.doc_id", *quality_votes.MEASURES[:5], "base_failed", "kept", "good_probability")
+
+
+def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per piece of a tokenised document, where it lies in which training window, and a digest of its ids."""
+    pieces = window_packing.pack(read_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the size of its shingle set and the component that links put it in."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how much of it repeats earlier text, and a digest of the rest."""
     cut = suffix_dedup.cut_repeats(read_table(spark, tables_dir, "documents"))

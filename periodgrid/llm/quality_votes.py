@@ -27,8 +27,9 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Least probability of being good that keeps a text.
 LEAST_GOOD = 0.5
 #: How the estimate starts: the share of poor texts, and the shares of votes for (poor, good) that a rule
-#: gives to poor and to good texts. Good texts hardly ever earn a vote against them.
-START_POOR, START_ON_POOR, START_ON_GOOD = 0.1, (0.4, 0.4), (0.01, 0.9)
+#: gives to poor and to good texts. A poor text is mostly poor in one way, so most rules still find it good;
+#: a good text hardly ever earns a vote against it.
+START_POOR, START_ON_POOR, START_ON_GOOD = 0.1, (0.2, 0.75), (0.003, 0.95)
 ROUNDS = 100
 
 #: Each rule: a ratio of two measures, the value up to which it votes for good, and that from which it votes for poor.
@@ -124,24 +125,35 @@ def estimate(counts: Mapping[tuple[int, ...], int]) -> tuple[float, list[dict[in
         bad_total = sum(weight.values())
         poor = min(max((bad_total + 1) / (total + 10), 1e-6), 0.5)
 
-        def shares(of: Mapping[tuple[int, ...], float], all_of: float, first: tuple[float, float]) -> list[dict[int, float]]:
-            # The start counts as ten texts, so a vote that was never seen keeps a small share.
+        def shares(of: Mapping[tuple[int, ...], float], first: tuple[float, float], trust: float) -> list[dict[int, float]]:
+            """Shares of votes, where the start counts as ``trust`` texts."""
+            whole = trust + sum(of.values())
             return [
-                {v: (10 * s + sum(w for g, w in of.items() if g[r] == v)) / (10 + all_of) for v, s in start(first).items()}
+                {v: (trust * s + sum(w for g, w in of.items() if g[r] == v)) / whole for v, s in start(first).items()}
                 for r in range(rules)
             ]
 
-        on_poor = shares(weight, bad_total, START_ON_POOR)
-        on_good = shares({g: n - weight[g] for g, n in counts.items()}, total - bad_total, START_ON_GOOD)
+        on_poor = shares(weight, START_ON_POOR, 10)
+        # That good texts are rarely voted poor is what tells the two kinds apart, so it weighs as much as all texts.
+        on_good = shares({g: n - weight[g] for g, n in counts.items()}, START_ON_GOOD, 10 + total)
     return math.log((1 - poor) / poor), [
         {v: math.log(on_good[r][v] / on_poor[r][v]) for v in (-1, 0, 1)} for r in range(rules)
     ]
 
 
+def base_failed() -> Column:
+    """Whether a measured text is too short or mostly repetition, which no vote can outweigh."""
+    return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+
+
 def good_probability(measured: DataFrame) -> Column:
-    """An expression for the probability that a measured text is good, fitted to all of ``measured``."""
+    """An expression for the probability that a measured text is good.
+
+    It is fitted to all of ``measured`` but the texts that fail anyway: these break many rules
+    at once, and would hide those that break a single one.
+    """
     given = votes()
-    counts = measured.groupBy(*(v.alias(r) for r, v in given.items())).count().collect()
+    counts = measured.where(~base_failed()).groupBy(*(v.alias(r) for r, v in given.items())).count().collect()
     prior, weights = estimate({tuple(c[: len(given)]): c["count"] for c in counts})
     odds = F.lit(prior)
     for vote, weight in zip(given.values(), weights, strict=True):
@@ -150,8 +162,7 @@ def good_probability(measured: DataFrame) -> Column:
 
 
 def judged(measured: DataFrame, probability: Column) -> DataFrame:
-    """Adds base_failed (too short or mostly repetition), good_probability and kept."""
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return measured.withColumns({"base_failed": failed, "good_probability": probability}).withColumn(
+    """Adds base_failed, good_probability and kept."""
+    return measured.withColumns({"base_failed": base_failed(), "good_probability": probability}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("good_probability") >= LEAST_GOOD)
     )
