@@ -8,9 +8,10 @@ Documents are linked if their sets of two-word shingles overlap by ``SIMILARITY`
   agree in a band are compared; of pairs at the threshold, fewer than one in 10,000 never agree.
 * Documents with equal sets form one class, and only its smallest id goes on.
 * Each class is first compared with one partner, the head of a band that it shares most
-  often. Classes found similar are joined into components, and only pairs of *different*
-  components within a band remain to be compared. A large group of near copies
-  therefore costs about one comparison per member, not one per pair, and no pair is skipped.
+  often. Classes found similar are joined into components. What a band's largest component leaves out
+  is then compared with a few of its members, and at last only pairs of *different*
+  components within a band remain. A large group of near copies therefore costs a few
+  comparisons per member, not one per pair, and no pair is skipped.
 * A bit sketch of the signatures drops hopeless pairs; all others are confirmed on the full sets.
 """
 
@@ -32,6 +33,8 @@ SIMILARITY = 80
 ORDERS, BAND = 60, 5
 #: Of the sketches' 240 bits, documents at the threshold share 216 on average, with a deviation of 5.5.
 LEAST_EQUAL_BITS = 188
+#: Rounds in which what is left is compared with single members of each band's largest component.
+PROBES = 3
 #: Words whose hashes a task remembers.
 KNOWN_WORDS = 400_000
 #: Shingles hashed at a time.
@@ -149,7 +152,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         .groupBy("head").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
     )
     links = stored(confirmed(best.select(F.col("first").alias("a"), F.col("head").alias("b")), compared), "links")
-    links = links.unionByName(stored(confirmed(_open_pairs(members, connected(links), classes), compared), "links"))
+    for turn in range(PROBES):
+        probes = _probes(_open_bands(members, connected(links)), turn)
+        links = links.unionByName(stored(confirmed(probes, compared), "links"))
+    rest = _open_pairs(_open_bands(members, connected(links)), classes, compared)
+    links = links.unionByName(stored(confirmed(rest, compared), "links"))
     found = connected(links)
     answer = (
         classes.select("shingle_set", "head").join(found, F.col("head") == F.col("node"), "left")
@@ -163,25 +170,53 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     )
 
 
-def _open_pairs(members: DataFrame, found: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a band, lie in different components so far and have similar sketches.
+def _open_bands(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of bands that hold several components so far, each with its component and the band's largest."""
+    placed = members.join(found, F.col("head") == F.col("node"), "left").select(
+        "band", "head", F.coalesce("component", "head").alias("component")
+    )
+    largest = (
+        placed.groupBy("band", "component").count().groupBy("band")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
+        .where("components > 1").select("band", "largest")
+    )
+    return stored(placed.join(largest, "band"), "open-bands")
+
+
+def _probes(bands: DataFrame, turn: int) -> DataFrame:
+    """Per band, pairs of one member of its largest component, another one each turn, with all members outside."""
+    inside = bands.where("component = largest").groupBy("band").agg(F.min_by("head", F.xxhash64("head", F.lit(turn))).alias("a"))
+    return bands.where("component <> largest").join(inside, "band").select("a", F.col("head").alias("b")).distinct()
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = _WordHashes()
+    for batch in batches:
+        sets = [shingle_hashes(bytes(text.as_buffer()).lower().split(), known) for text in batch.column("text")]
+        short = [(shingles >> np.uint64(32)).astype(np.uint32).view(np.int32) for shingles in sets]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(short, pa.list_(pa.int32()))], names=["head", "shingles"])
+
+
+def _open_pairs(bands: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that share a band, lie in different components and overlap enough by short hashes of their shingles.
 
     In each band, only members outside its largest component look for partners. That covers
     every pair of components without pairing the members of the largest with each other.
+    A pair that shares several bands comes from the first of them. The overlap is tested one percent
+    below the threshold, as short hashes may collide.
     """
-    placed = members.join(found, F.col("head") == F.col("node"), "left").select(
-        "band", "head", F.coalesce("component", "head").alias("component")
-    )
-    counts = placed.groupBy("band", "component").count()
-    largest = counts.groupBy("band").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components")
-    ).where("components > 1")
-    sketched = stored(placed.join(largest, "band").join(classes.select("head", *_SKETCH), "head"), "open-bands")
-    one, other = sketched.where("component <> largest").alias("one"), sketched.alias("other")
-    same_bits = F.lit(256) - sum(F.bit_count(F.col(f"one.{s}").bitwiseXOR(F.col(f"other.{s}"))) for s in _SKETCH) - F.lit(256 - 4 * ORDERS)
-    near = (F.col("one.component") != F.col("other.component")) & (same_bits >= LEAST_EQUAL_BITS)
-    return (
-        one.join(other, (F.col("one.band") == F.col("other.band")) & near)
-        .select(F.least("one.head", "other.head").alias("a"), F.greatest("one.head", "other.head").alias("b"))
-        .distinct()
+    heads = bands.select(F.col("head").alias("doc_id")).distinct()
+    sets = texts.join(heads, "doc_id", "left_semi").mapInArrow(_sets, "head long, shingles array<int>")
+    described = stored(sets.join(classes.select("head", "bands", *_SKETCH), "head"), "open-sets")
+    one = bands.where("component <> largest").join(described, "head").alias("one")
+    other = bands.join(described, "head").alias("other")
+    different = sum(F.bit_count(F.col(f"one.{s}").bitwiseXOR(F.col(f"other.{s}"))) for s in _SKETCH)
+    shared = F.size(F.array_intersect("one.shingles", "other.shingles"))
+    near = (
+        F.when(F.col("one.component") == F.col("other.component"), False)
+        .when(4 * ORDERS - different < LEAST_EQUAL_BITS, False)
+        .when(F.array_intersect("one.bands", "other.bands")[0] != F.col("one.band"), False)
+        .otherwise(100 * shared >= (SIMILARITY - 1) * (F.size("one.shingles") + F.size("other.shingles") - shared))
     )
+    pair = one.join(other, (F.col("one.band") == F.col("other.band")) & near)
+    return pair.select(F.least("one.head", "other.head").alias("a"), F.greatest("one.head", "other.head").alias("b")).distinct()
