@@ -54,7 +54,7 @@ def shift_one_year(day: Column | str) -> Column:
 
 # A typed date is exactly YYYY-MM-DD, optionally followed by one space and a
 # midnight time of day.
-_TYPED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+_TYPED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 
 
 def parse_typed_date(text: Column | str) -> Column:

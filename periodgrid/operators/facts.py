@@ -200,13 +200,16 @@ def daily_fact(
     return out
 
 
-def year_span_fact(tables, run: ReportRun) -> DataFrame:
+def year_span_fact(tables, run: ReportRun, with_revenue: bool = True) -> DataFrame:
     """Daily fact over the prior fiscal year and the current one to date, in one pass.
 
     Columns: ``ce_start, ce_site, ex_type, exams, revenue`` on normalised
-    codes, volume-driven.
+    codes, volume-driven. Without revenue, that column is NULL and the billing
+    tables are not read.
     """
     span = DayWindow(first=run.prior_fy_start, last=run.as_of)
+    if not with_revenue:
+        return daily_volume(tables, span).withColumn("revenue", F.lit(None).cast("decimal(28,2)"))
     return daily_fact(tables, span, group_on="normalized", how="left").drop("month", "day")
 
 

@@ -13,7 +13,7 @@ BROADCAST_MAX_ROWS = 200_000
 #: Largest optimizer size estimate, in bytes, of a side that may be broadcast.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
-# Row-count proofs already made in this process, by semantic plan hash.
+# Row-count proofs already made in this process, by semantic plan hash and size estimate.
 _PROVEN: dict[int, bool] = {}
 
 
@@ -33,18 +33,17 @@ def proven_small(
     """Whether ``df`` holds at most ``max_rows`` rows.
 
     The row bound is proven by a count that stops after ``max_rows + 1`` rows;
-    the proof is remembered per plan (unless ``remember`` is false, as for
-    data of one micro-batch), and the optimizer's size estimate is checked
-    against ``max_bytes`` on every call, so a table that has grown is not
-    treated as small on an old proof.
+    the proof is remembered per plan and size estimate (unless ``remember`` is
+    false, as for data of one micro-batch), so a table that has grown since is
+    counted again.
     """
     estimate = _estimated_bytes(df)
     if estimate is not None and estimate > max_bytes:
         return False
     key = None
-    if remember:
+    if remember and estimate is not None:
         try:
-            key = hash((df.semanticHash(), max_rows))
+            key = hash((df.semanticHash(), max_rows, estimate))
         except Exception:
             key = None
     small = _PROVEN.get(key) if key is not None else None

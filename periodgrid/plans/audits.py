@@ -50,8 +50,8 @@ def exam_type_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.exam_type_spellings(tables["exams"], tables["case_procedure"], tables["modalities"])
 
 
-def _year_parts(tables, run):
-    current, prior = year_facts(tables, run)
+def _year_parts(tables, run, with_revenue=True):
+    current, prior = year_facts(tables, run, with_revenue)
     year = prior_year.current_year(current)
     return current, prior, prior_year.align_prior_year(prior, year)
 
@@ -72,7 +72,7 @@ def duplicate_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def budget_unmatched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Budget rows that reach no snapshot cell, with the reason."""
     tables, run = open_run(spark, tables_dir)
-    current, _, aligned = _year_parts(tables, run)
+    current, _, aligned = _year_parts(tables, run, with_revenue=False)
     spine = calendar.date_spine(tables["fiscal_dates"], current, aligned)
     return audits.budget_unmatched_rows(tables["budget"], spine, tables["clinics"], tables["modalities"])
 
@@ -80,7 +80,7 @@ def budget_unmatched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates the calendar lacks within its range, and whether facts pull them in."""
     tables, run = open_run(spark, tables_dir)
-    current, _, aligned = _year_parts(tables, run)
+    current, _, aligned = _year_parts(tables, run, with_revenue=False)
     return audits.calendar_gaps(tables["fiscal_dates"], current, aligned)
 
 

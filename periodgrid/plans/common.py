@@ -25,12 +25,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def year_facts(tables, run: ReportRun) -> tuple[DataFrame, DataFrame]:
+def year_facts(tables, run: ReportRun, with_revenue: bool = True) -> tuple[DataFrame, DataFrame]:
     """Current and prior extracts from one checkpointed computation.
 
     The two extracts feed the reporting year, the date spine, the prior-year
     alignment and the snapshot joins. Filtering a shared lazy plan by period
     would push each filter into its own copy of the joins and aggregations,
-    so the daily fact of both years is computed once here instead.
+    so the daily fact of both years is computed once here instead. Jobs that
+    need only dates or volume leave revenue out, since a checkpoint computes
+    every column it is given.
     """
-    return facts.split_years(checkpointed(facts.year_span_fact(tables, run)), run)
+    return facts.split_years(checkpointed(facts.year_span_fact(tables, run, with_revenue)), run)

@@ -6,17 +6,26 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("periodgrid.plans", "periodgrid.streaming")
+#: Jobs that return what another job returns.
+SAME_RESULT = {
+    "snapshot_publish": "financial_snapshot",
+    "snapshot_csv_export": "financial_snapshot",
+    "snapshot_incremental_refresh": "financial_snapshot",
+    "daily_fact_incremental_merge": "daily_fact_full",
+    "journal_stream_daily_revenue": "daily_revenue",
+    "case_stream_daily_volume": "daily_volume",
+}
+_PACKAGES = ("periodgrid.plans",)
 
 
 def reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL, for every ``.sql`` file of the job packages."""
+    """Job name -> reference SQL, for every ``.sql`` file of the batch jobs, and for the jobs that return the same."""
     out = {}
     for package in _PACKAGES:
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
-    return out
+    return out | {job: out[other] for job, other in SAME_RESULT.items()}
 
 
 ORACLE_SQL = reference_sql()

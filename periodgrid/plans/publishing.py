@@ -19,18 +19,22 @@ from periodgrid.sinks.folder_table import FolderTable
 
 # CSV layout for spreadsheet users: header line, ISO dates, RFC 4180 quoting
 # (fields with a comma, quote or line break are quoted, inner quotes doubled),
-# NULL as an empty field, UTF-8, and spaces around values kept as written.
+# NULL as an empty field and empty text as a quoted one, UTF-8, and spaces around values kept as written.
 CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "emptyValue": '""',
     "encoding": "UTF-8",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# An unquoted empty field reads as NULL only if no other text stands for NULL.
+CSV_READ_OPTIONS = {"nullValue": "\u0001", "emptyValue": ""}
+
 
 def snapshot_publish(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish the snapshot as a validated full refresh; returns the target's rows."""
@@ -46,7 +50,7 @@ def export_csv(df: DataFrame, target: FolderTable) -> DataFrame:
 def snapshot_csv_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The snapshot as CSV files with a header line; returns the files read back."""
     snap = snapshot_frame(spark, tables_dir)
-    table = FolderTable(spark, target or work_folder(spark, "snapshot-csv"), fmt="csv", options=CSV_OPTIONS)
+    table = FolderTable(spark, target or work_folder(spark, "snapshot-csv"), fmt="csv", options=CSV_OPTIONS, read_options=CSV_READ_OPTIONS)
     return export_csv(snap.select(*SNAPSHOT.fieldNames()), table)
 
 

@@ -15,8 +15,8 @@ from periodgrid.sinks.folder_table import FolderTable
 from periodgrid.sinks.publish import publish_snapshot
 
 
-def _aligned(tables, run, leap_day="reference"):
-    current, prior = year_facts(tables, run)
+def _aligned(tables, run, leap_day="reference", with_revenue=True):
+    current, prior = year_facts(tables, run, with_revenue)
     year = prior_year.current_year(current)
     return current, prior, year, prior_year.align_prior_year(prior, year, leap_day)
 
@@ -44,14 +44,14 @@ def prior_year_discarded_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar dates plus current and shifted prior fact dates, each once."""
     tables, run = open_run(spark, tables_dir)
-    current, _, _, aligned = _aligned(tables, run)
+    current, _, _, aligned = _aligned(tables, run, with_revenue=False)
     return calendar.date_spine(tables["fiscal_dates"], current, aligned)
 
 
 def dense_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every spine date for every clinic and modality, with calendar attributes."""
     tables, run = open_run(spark, tables_dir)
-    current, _, _, aligned = _aligned(tables, run)
+    current, _, _, aligned = _aligned(tables, run, with_revenue=False)
     spine = calendar.date_spine(tables["fiscal_dates"], current, aligned)
     return grid.dense_grid(spine, tables["fiscal_dates"], tables["clinics"], tables["modalities"])
 
@@ -131,8 +131,9 @@ def weekly_fiscal_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def budget_without_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs with planned exams on days without exams, fiscal year to date."""
-    _, run = open_run(spark, tables_dir)
-    return reports.budget_without_activity(snapshot_frame(spark, tables_dir), run)
+    tables, run = open_run(spark, tables_dir)
+    volume = year_facts(tables, run, with_revenue=False)
+    return reports.budget_without_activity(snapshot.build_snapshot(tables, run, year_facts=volume), run)
 
 
 def holiday_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

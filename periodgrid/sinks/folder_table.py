@@ -5,10 +5,11 @@ Layout under the table folder::
     _commits/00000000000000000001.json   {"version": "v-...", "batch": 7, ...}
     v-<id>/part-*.parquet                one folder per committed version
 
-A write puts the new rows into a fresh version folder first; only then is the
-next commit file created, with create-if-absent semantics, which is atomic on
-HDFS and on local and object-store file systems. Readers take the highest
-commit. A stop during a write therefore leaves either all old or all new rows,
+A write puts the new rows into a fresh version folder first. The next commit
+is then written to a file of another name and renamed into place without
+overwriting, so it appears complete or not at all. This needs a file system
+with atomic renames, such as HDFS or a local disk; on object stores without them, let
+one writer at a time commit. Readers take the highest commit. A stop during a write therefore leaves either all old or all new rows,
 a rerun never doubles rows, and two concurrent writers cannot both commit the
 same sequence number. Earlier versions stay on disk for readers still using
 them. A table opened with ``keep_own`` removes versions that it wrote itself in
@@ -51,6 +52,7 @@ class FolderTable:
         fmt: str = "parquet",
         options: dict | None = None,
         keep_own: int | None = None,
+        read_options: dict | None = None,
     ):
         if fmt not in ("parquet", "csv"):
             raise ValueError("fmt must be 'parquet' or 'csv'")
@@ -62,6 +64,7 @@ class FolderTable:
         self.path = path.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
+        self.read_options = dict(read_options or {})
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         root = self._Path(self.path)
@@ -103,19 +106,33 @@ class FolderTable:
         self._fs.mkdirs(self._commit_dir())
         target = self._Path(f"{self.path}/_commits/{seq:020d}.json")
         body = json.dumps({"version": version, "batch": batch, "rows": rows}).encode("utf-8")
-        try:
-            stream = self._fs.create(target, False)
-        except Exception as exc:
-            raise CommitConflict(f"commit {seq} of {self.path} already exists") from exc
+        draft = self._Path(f"{self.path}/_commits/{seq:020d}-{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(body))
         finally:
             stream.close()
+        self._publish(draft, target, seq)
         return Commit(seq, version, batch, rows)
 
+    def _publish(self, draft, target, seq: int) -> None:
+        """Rename a complete commit file into place; an existing one is never replaced."""
+        jvm = self.spark._jvm
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.getUri(), self.spark._jsc.hadoopConfiguration()
+        )
+        try:
+            context.rename(draft, target, self.spark.sparkContext._gateway.new_array(rename, 0))
+        except Exception as exc:
+            self._fs.delete(draft, False)
+            if not self._fs.exists(target):
+                raise
+            raise CommitConflict(f"commit {seq} of {self.path} already exists") from exc
+
     # -- data ----------------------------------------------------------------
     def _reader(self, schema: T.StructType | None):
-        reader = self.spark.read.options(**self.options)
+        reader = self.spark.read.options(**{**self.options, **self.read_options})
         if self.fmt == "csv":
             reader = reader.option("header", True)
         if schema is not None:
