@@ -133,7 +133,7 @@ def estimate(counts: Mapping[tuple[int, ...], int]) -> tuple[float, list[dict[in
                 for r in range(rules)
             ]
 
-        on_poor = shares(weight, START_ON_POOR, 10)
+        on_poor = shares(weight, START_ON_POOR, 2)
         # That good texts are rarely voted poor is what tells the two kinds apart, so it weighs as much as all texts.
         on_good = shares({g: n - weight[g] for g, n in counts.items()}, START_ON_GOOD, 10 + total)
     return math.log((1 - poor) / poor), [
