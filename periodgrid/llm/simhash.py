@@ -25,6 +25,7 @@ def fingerprints(texts: DataFrame, text_column: str = "text", keep: list[str] |
     """One row per row of ``texts``: the columns ``keep`` (all but the text, if None) and ``fingerprint``, a long.
 
     Equal texts have equal fingerprints. A null text or one without words has the fingerprint 0.
+    Columns of map type cannot be kept.
     """
     kept = [c for c in texts.columns if c != text_column] if keep is None else keep
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -34,7 +35,8 @@ def fingerprints(texts: DataFrame, text_column: str = "text", keep: list[str] |
     voted = words.select("row", "kept", F.xxhash64("word").alias("hash"), (weight * weight).alias("weight"))
     # Two bits are counted in each sum, 32 places apart.
     votes = [F.sum(F.shiftrightunsigned("hash", b).bitwiseAND(F.lit(_LANES)) * F.col("weight")).alias(f"v{b}") for b in range(BITS // 2)]
-    counted = voted.groupBy("row").agg(F.first("kept").alias("kept"), F.sum("weight").alias("all"), *votes)
+    # Columns that are kept belong to the key: as an aggregate, they would make Spark sort all words.
+    counted = voted.groupBy("row", "kept").agg(F.sum("weight").alias("all"), *votes)
     out = F.lit(0).cast("long")
     for b in range(BITS // 2):
         for place, ones in ((b, F.col(f"v{b}").bitwiseAND(F.lit(_LOW))), (b + 32, F.shiftrightunsigned(f"v{b}", 32))):
