@@ -14,9 +14,11 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +29,20 @@ SPACE = "▁"
 BYTE_SCORE = -25.0
 #: Words that a task remembers, and the characters after which a search looks for an agreed boundary.
 KNOWN_WORDS, STRIDE = 500_000, 256
-_WORD = re.compile(" +[^ ]*")
+
+#: What begins like the characters up to here: longer pieces by their next character, and the log probability and
+#: ids of the piece that ends here (none if there is no such piece).
+Node = tuple[dict, float, tuple[int, ...]]
 
 
 class PieceEncoder(dict):
-    """Ids of words, found by :meth:`search` when first looked up."""
+    """Ids of words as little-endian 32-bit integers, found by :meth:`search` when first looked up."""
 
     def __init__(self, pieces: list[tuple[str, float]]) -> None:
         super().__init__()
         self.byte: dict[int, int] = {}
         self.bytes: list[bytes] = []
-        #: Pieces by their characters; the empty string leads to the log probability and id of a piece that ends there.
-        self.tree: dict = {}
+        scored: dict[str, tuple[float, tuple[int, ...]]] = {}
         for number, (piece, score) in enumerate(pieces):
             if re.fullmatch("<0x[0-9A-F]{2}>", piece):
                 self.byte[int(piece[3:5], 16)] = number
@@ -47,62 +51,80 @@ class PieceEncoder(dict):
             written = piece.replace(SPACE, " ")
             self.bytes.append(written.encode())
             if score < 0:
-                node = self.tree
-                for character in written:
-                    node = node.setdefault(character, {})
-                node[""] = (-math.log(2 - score), (number,))
-        # A character without a piece of its own is spelled in bytes.
-        for character, node in self.tree.items():
-            if "" not in node:
-                spelled = character.encode()
-                node[""] = (BYTE_SCORE * len(spelled), tuple(self.byte[b] for b in spelled))
-
-    def __missing__(self, word: str) -> list[int]:
+                scored[written] = (-math.log(2 - score), (number,))
+        self.longest = max(map(len, scored), default=1)
+        self.tree: dict[str, Node] = {}
+        for written in sorted({p[:n] for p in scored for n in range(1, len(p) + 1)}, key=len):
+            node = ({}, *scored.get(written, (-math.inf, ())))
+            self._children(written[:-1])[written[-1]] = node if len(written) > 1 or node[2] else ({}, *self._spelled(written))
+        # Words begin at spaces and, unless the vocabulary has pieces across them, at line breaks.
+        lines = not any("\n" in p for p in scored)
+        self.words = re.compile(" +[^ \n]*|\n+|[^ \n]+" if lines else " +[^ ]*").findall
+
+    def _children(self, written: str) -> dict[str, Node]:
+        children = self.tree
+        for character in written:
+            children = children[character][0]
+        return children
+
+    def _spelled(self, character: str) -> tuple[float, tuple[int, ...]]:
+        """A character without a piece of its own, in bytes."""
+        spelled = character.encode()
+        return BYTE_SCORE * len(spelled), tuple(self.byte[b] for b in spelled)
+
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        self[word] = ids = list(self.search(word))
+        self[word] = ids = array("i", self.search(word)).tobytes()
         return ids
 
     def search(self, text: str) -> Iterator[int]:
         """The ids of the best pieces of ``text``, each as soon as it is certain."""
-        # best, back and ids hold what is known of the places from ``done`` on.
-        tree, done, size = self.tree, 0, len(text)
+        # best, back and ids hold what is known of the places from ``done`` on; those before ``at`` have been left.
+        tree, longest, size, done, at = self.tree, self.longest, len(text), 0, 0
         best, back, ids = [0.0], [0], [()]
-        for start in range(size):
-            here, node, end = best[start - done], tree, start
-            spelled = text[start].encode()
-            options = [(start + 1, here + BYTE_SCORE * len(spelled), tuple(self.byte[b] for b in spelled))] if text[start] not in tree else []
-            while end < size and (node := node.get(text[end])):
-                end += 1
-                if "" in node:
-                    options.append((end, here + node[""][0], node[""][1]))
-            for end, total, found in options:
-                while len(best) <= end - done:
-                    best.append(-math.inf)
-                    back.append(0)
-                    ids.append(())
-                if total > best[end - done]:
-                    best[end - done], back[end - done], ids[end - done] = total, start, found
-            if (start + 1) % STRIDE == 0 or start + 1 == size:
-                live = {end for end in range(start + 1, done + len(best)) if best[end - done] > -math.inf}
-                while len(live) > 1:
-                    last = max(live)
-                    live.remove(last)
-                    live.add(back[last - done])
-                agreed = at = live.pop()
-                path = []
-                while at > done:
-                    path.append(ids[at - done])
-                    at = back[at - done]
-                for found in reversed(path):
-                    yield from found
-                best, back, ids = (held[agreed - done :] for held in (best, back, ids))
-                done = agreed
-
-    def encode(self, text: str) -> list[int]:
+        while at < size:
+            stop = min(at + STRIDE, size)
+            room = min(stop + longest, size) + 1 - done - len(best)
+            best += [-math.inf] * room
+            back += [0] * room
+            ids += [()] * room
+            for start in range(at, stop):
+                here, children, end = best[start - done], tree, start - done
+                if text[start] not in tree:
+                    tree[text[start]] = ({}, *self._spelled(text[start]))
+                for character in text[start : start + longest]:
+                    node = children.get(character)
+                    if node is None:
+                        break
+                    end += 1
+                    children, score, found = node
+                    if here + score > best[end]:
+                        best[end], back[end], ids[end] = here + score, start - done, found
+                    if not children:
+                        break
+            at = stop
+            # Paths that may still win end behind the last place left. They are followed back until they agree.
+            live = {end for end in range(at - done, len(best)) if best[end] > -math.inf}
+            while len(live) > 1:
+                last = max(live)
+                live.remove(last)
+                live.add(back[last])
+            agreed = place = live.pop()
+            path = []
+            while place:
+                path.append(ids[place])
+                place = back[place]
+            for found in reversed(path):
+                yield from found
+            best, ids = best[agreed:], ids[agreed:]
+            back = [b - agreed for b in back[agreed:]]
+            back[0] = 0
+            done += agreed
+
+    def encode(self, text: str) -> bytes:
         """Ids of a text, which is put after a space, as the vocabulary's words are."""
-        words = _WORD.findall(" " + text) if "  " in text or text[:1] == " " else [" " + w for w in text.split(" ")]
-        return [i for ids in map(self.__getitem__, words) for i in ids] if text else []
+        return b"".join(map(self.__getitem__, self.words(" " + text))) if text else b""
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids))[1:].decode()
@@ -118,8 +140,10 @@ def _encode(batches: Iterator[pa.RecordBatch], pieces: tuple) -> Iterator[pa.Rec
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            ids = [encoder.encode(text) for text in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(ids, pa.list_(pa.int32()))], names=["row", "ids"])
+            found = [encoder.encode(text) for text in part.column("text").to_pylist()]
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield pa.RecordBatch.from_arrays([part.column("row"), ids], names=["row", "ids"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], pieces: tuple) -> Iterator[pa.RecordBatch]:
@@ -127,8 +151,12 @@ def _decode(batches: Iterator[pa.RecordBatch], pieces: tuple) -> Iterator[pa.Rec
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            texts = [encoder.decode(ids) for ids in part.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("ids"), pa.array(texts, pa.string())], names=["row", "ids", "text"])
+            column = part.column("ids")
+            ends = column.offsets.to_numpy()
+            ids = column.values.to_numpy()[ends[0] : ends[-1]].tolist()
+            ends = (ends - ends[0]).tolist()
+            texts = [encoder.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([part.column("row"), column, pa.array(texts, pa.string())], names=["row", "ids", "text"])
 
 
 def read_pieces(model_file: str | None = None) -> tuple[tuple[str, float], ...]:
