@@ -26,11 +26,14 @@ ALIGNED_KEY = ("date", "clinic_key", "modality_key")
 EMPTY_CURRENT_YEAR = "the current-year extract is empty, so the reporting year is unknown"
 
 
-def current_year(current: DataFrame, day_col: str = "ce_start") -> DataFrame:
-    """One row: ``current_year`` (year of the earliest day) and ``is_leap``."""
+def current_year(current: DataFrame, day_col: str = "ce_start", if_empty: int | None = None) -> DataFrame:
+    """One row: ``current_year`` (year of the earliest day) and ``is_leap``.
+
+    Without any day, the year is ``if_empty``; the job fails if that is None.
+    """
     first = current.agg(F.min(day_col).alias("first_day"))
     year = (
-        F.when(F.col("first_day").isNull(), F.raise_error(F.lit(EMPTY_CURRENT_YEAR)))
+        F.when(F.col("first_day").isNull(), F.raise_error(F.lit(EMPTY_CURRENT_YEAR)) if if_empty is None else F.lit(if_empty))
         .otherwise(F.year("first_day"))
         .cast(T.IntegerType())
     )
@@ -120,6 +123,25 @@ def align_prior_year(prior: DataFrame, year: DataFrame, leap_day: str = "referen
     )
 
 
+def first_row_per_key(prior: DataFrame, year: DataFrame) -> DataFrame:
+    """Shift prior-year rows that may repeat a key, and keep one row per shifted date and codes.
+
+    The row with the earliest original date stays, then the one with the smallest exams and the smallest revenue,
+    NULLs last; values are not summed. ``discarded_rows`` counts the others. NULL codes compare equal.
+    29 February is dropped unless the reporting year is a leap year.
+    """
+    def nulls_last(measure: str) -> list[F.Column]:
+        return [F.col(measure).isNull().alias(f"no_{measure}"), F.col(measure)]
+
+    kept = prior.where(_is_leap(year) | ~is_feb29("ce_start")).withColumn("date", shift_one_year("ce_start"))
+    order = F.struct("ce_start", *nulls_last("exams"), *nulls_last("revenue"))
+    first = kept.groupBy("date", "ce_site", "ex_type").agg(F.min(order).alias("first"), (F.count("*") - 1).alias("discarded_rows"))
+    return first.select(
+        "date", F.col("ce_site").alias("clinic_key"), F.col("ex_type").alias("modality_key"), F.col("first.exams").alias("exams_prior"),
+        F.col("first.revenue").cast(AMOUNT_SUM).alias("revenue_prior"), "discarded_rows",
+    )
+
+
 def discarded_prior_rows(prior: DataFrame, year: DataFrame) -> DataFrame:
     """Prior-year rows that :func:`align_prior_year` drops, with the reason.
 

@@ -31,6 +31,15 @@ def _ratio(num, den):
     )
 
 
+def full_year_outlook(snapshot: DataFrame, run: ReportRun) -> DataFrame:
+    """Expected figures of the whole fiscal year per clinic and modality: actuals to date, then the budget."""
+    past = F.col("date") <= F.lit(run.as_of)
+    outlook = [F.sum(F.when(past, F.col(m)).otherwise(F.col(f"budget_{m}"))).alias(f"outlook_{m}") for m in ("exams", "revenue")]
+    totals = [F.sum(m).alias(m) for m in ("budget_exams", "budget_revenue", "exams_prior", "revenue_prior")]
+    year = snapshot.where(_between("date", run.fy_start, run.fy_end))
+    return year.groupBy("clinic_key", "modality_key").agg(*outlook, *totals).fillna(0.0)
+
+
 def mtd_fytd_summary(snapshot: DataFrame) -> DataFrame:
     """Month-to-date and fiscal-year-to-date sums per clinic and modality."""
     aggs = [

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from periodgrid.operators import audits, calendar, prior_year, snapshot
 from periodgrid.plans.common import open_run, year_facts
+from periodgrid.schemas import AMOUNT_SUM, SNAPSHOT
 from periodgrid.sources.conform import conform_extract
 
 log = logging.getLogger(__name__)
@@ -106,7 +109,9 @@ def extract_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     the audit's own shape.
     """
     tables, run = open_run(spark, tables_dir)
-    current, _, aligned = _year_parts(tables, run)
+    current, prior = year_facts(tables, run)
+    # An empty current year is a finding of this audit, so it must not fail the job.
+    aligned = prior_year.align_prior_year(prior, prior_year.current_year(current, if_empty=run.fy_start.year))
     holidays = calendar.parse_holidays(tables["public_holidays"])
     extracts = {
         "dates": (tables["fiscal_dates"], ["date_value"]),
@@ -131,12 +136,10 @@ def extract_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, audit.schema)
 
 
-def extract_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven snapshot inputs read, renamed and date-parsed; one row per
-    extract with its conformed columns, rows and unreadable dates."""
-    tables, run = open_run(spark, tables_dir)
+def _raw_extracts(tables, run) -> dict[str, DataFrame]:
+    """The seven snapshot inputs as they are read."""
     current, prior = year_facts(tables, run)
-    sources = {
+    return {
         "dates": tables["fiscal_dates"],
         "public_holidays": tables["public_holidays"],
         "budget": tables["budget"],
@@ -145,6 +148,32 @@ def extract_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
         "current_year": current,
         "prior_year": prior,
     }
+
+
+def conformed_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven snapshot inputs as clean rows, before anything is aligned or joined.
+
+    ``extract`` names the input. Columns have their snapshot names, dates are parsed, and
+    NaN is NULL; columns that an input lacks are NULL.
+    """
+    tables, run = open_run(spark, tables_dir)
+    sources = _raw_extracts(tables, run)
+    sources["dates"] = calendar.period_flags(sources["dates"], run)
+    types = {f.name: f.dataType for f in SNAPSHOT.fields} | {
+        "exams": LongType(), "revenue": AMOUNT_SUM, "exams_prior": LongType(), "revenue_prior": AMOUNT_SUM
+    }
+    parts = []
+    for name, df in sources.items():
+        clean = conform_extract(df, name)
+        columns = [(F.col(c) if c in clean.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+        parts.append(clean.select(F.lit(name).alias("extract"), *columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def extract_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven snapshot inputs read, renamed and date-parsed; one row per
+    extract with its conformed columns, rows and unreadable dates."""
+    sources = _raw_extracts(*open_run(spark, tables_dir))
     parts = []
     for name, df in sources.items():
         conformed = conform_extract(df, name)

@@ -9,9 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from periodgrid.operators import facts, prior_year, reports
-from periodgrid.plans.common import open_run
+from periodgrid.operators import facts, prior_year, reports, runs
+from periodgrid.plans.common import checkpointed, open_run
+from periodgrid.schemas import AMOUNT_SUM
 
 
 def daily_exam_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +85,12 @@ def raw_grouping_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How raw-code grouping inflates each normalised daily key."""
     tables, run = open_run(spark, tables_dir)
     window = facts.trailing_window(run)
-    normalized = facts.daily_fact(tables, window, group_on="normalized").drop("month", "day")
-    raw = facts.daily_fact(tables, window, group_on="raw").drop("month", "day")
+    # Totals on normalised codes are sums of those on raw codes, so the large tables are read once.
+    volume, revenue = (checkpointed(side(tables, window, "raw")) for side in (facts.volume, facts.revenue))
+    raw = volume.select(*facts.KEY, "exams").join(revenue.select(*facts.KEY, "revenue"), list(facts.KEY), "left")
+    normalized = volume.groupBy(*facts.KEY).agg(F.sum("exams").alias("exams")).join(
+        revenue.groupBy(*facts.KEY).agg(F.sum("revenue").cast(AMOUNT_SUM).alias("revenue")), list(facts.KEY), "left"
+    )
     return reports.raw_grouping_inflation(normalized, raw)
 
 
@@ -110,6 +116,23 @@ def volume_by_case_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.volume_by_case_status(tables, run)
 
 
+def raw_prior_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prior year from facts grouped on codes as typed, moved on a year, with the first row kept per key."""
+    tables, run = open_run(spark, tables_dir)
+    rows = facts.daily_fact(tables, facts.prior_window(run), group_on="raw")
+    return prior_year.first_row_per_key(rows, prior_year.current_year(facts.daily_volume(tables, facts.current_window(run))))
+
+
+def weekly_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each weekly run of this fiscal year would have reported per clinic, and how far it restated earlier weeks."""
+    return runs.weekly_run_history(*open_run(spark, tables_dir))
+
+
+def unbilled_exams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exams of this fiscal year that no journal line bills, per case."""
+    return runs.unbilled_exams(*open_run(spark, tables_dir))
+
+
 __all__ = [
     "current_year_detect",
     "current_year_extract",
@@ -121,8 +144,11 @@ __all__ = [
     "future_dated_volume",
     "late_journal_lines",
     "prior_year_extract",
+    "raw_prior_year",
     "raw_grouping_inflation",
     "revenue_per_exam",
     "revenue_without_volume",
+    "unbilled_exams",
     "volume_by_case_status",
+    "weekly_run_history",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from periodgrid.plans.common import open_run, year_facts
 from periodgrid.schemas import SNAPSHOT
 from periodgrid.session import work_folder
 from periodgrid.sinks.folder_table import FolderTable
-from periodgrid.sinks.publish import publish_snapshot
+from periodgrid.sinks.publish import PublishReport, publish_snapshot
 
 
 def _aligned(tables, run, leap_day="reference", with_revenue=True):
@@ -80,6 +81,25 @@ def snapshot_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.build_snapshot(tables, run, year_facts=year_facts(tables, run))
 
 
+def publish_run(spark: SparkSession, tables_dir: str, table: FolderTable) -> PublishReport:
+    """Build the snapshot, publish it in full to ``table`` and report the rows of each input and of the target."""
+    tables, run = open_run(spark, tables_dir)
+    current, prior = year_facts(tables, run)
+    inputs = {
+        "dates": tables["fiscal_dates"], "public_holidays": tables["public_holidays"], "budget": tables["budget"],
+        "clinics": tables["clinics"], "modality": tables["modalities"], "current_year": current, "prior_year": prior,
+    }
+    counts = reduce(DataFrame.union, (df.agg(F.lit(name), F.count("*")) for name, df in inputs.items())).collect()
+    return publish_snapshot(snapshot.build_snapshot(tables, run, year_facts=(current, prior)), table, input_rows=dict(map(tuple, counts)))
+
+
+def snapshot_run_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the snapshot and return the run's report: rows read per input and rows written."""
+    report = publish_run(spark, tables_dir, FolderTable(spark, target or work_folder(spark, "financial-snapshot")))
+    rows = [("input", name, n) for name, n in report.input_rows.items()] + [("output", "weekly_snapshot", report.rows_written)]
+    return spark.createDataFrame(rows, "kind string, name string, rows long")
+
+
 def financial_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The flagship job: build the snapshot and publish it in full to ``target``.
 
@@ -88,9 +108,8 @@ def financial_snapshot(spark: SparkSession, tables_dir: str, target: str | None
     recomputing them from the operational tables. Returns the target's rows
     after the job.
     """
-    snap = snapshot_frame(spark, tables_dir)
     table = FolderTable(spark, target or work_folder(spark, "financial-snapshot"))
-    publish_snapshot(snap, table)
+    publish_run(spark, tables_dir, table)
     return table.read(SNAPSHOT)
 
 
@@ -136,6 +155,12 @@ def budget_without_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.budget_without_activity(snapshot.build_snapshot(tables, run, year_facts=volume), run)
 
 
+def full_year_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actuals to date plus the budget of the days still to come, per clinic and modality."""
+    _, run = open_run(spark, tables_dir)
+    return reports.full_year_outlook(snapshot_frame(spark, tables_dir), run)
+
+
 def holiday_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals on each public holiday of the snapshot."""
     return reports.holiday_day_totals(snapshot_frame(spark, tables_dir))

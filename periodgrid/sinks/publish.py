@@ -55,6 +55,8 @@ def publish_snapshot(
     ``input_rows`` (rows per input, e.g. from the load audit) is carried into
     the report.
     """
+    for name, n in (input_rows or {}).items():
+        log.log(logging.INFO if n else logging.WARNING, "input %s has %d rows", name, n)
     # Compute the snapshot once into the shared checkpoint folder: the check
     # and the write then read the same rows, and nothing is recomputed.
     checkpoint_root(snapshot.sparkSession)

@@ -29,6 +29,10 @@ JOBS = {
     "future_dated_volume": daily.future_dated_volume,
     "revenue_per_exam": daily.revenue_per_exam,
     "volume_by_case_status": daily.volume_by_case_status,
+    "raw_prior_year": daily.raw_prior_year,
+    "weekly_run_history": daily.weekly_run_history,
+    "unbilled_exams": daily.unbilled_exams,
+    "full_year_outlook": snapshot.full_year_outlook,
     "volume_lost_in_joins": audits.volume_lost_in_joins,
     "revenue_lost_in_joins": audits.revenue_lost_in_joins,
     "duplicate_procedure_rows": audits.duplicate_procedure_rows,
