@@ -14,8 +14,9 @@ and what holds for them is then induced for their neighbours:
 2. Blocks are sorted by anchor, content and place through Spark's shuffle, which
    sorts on disk what memory cannot hold. A block equal to an earlier one repeats as
    a whole, which settles all of its strings.
-3. Where blocks share an anchor but differ, they may share some strings. Only for
-   these are the single strings compared, in a second sort of the same kind.
+3. Where blocks share an anchor but differ, they may share some strings, and a block of
+   repetitive text may hold a string twice. Only for these are the single strings
+   compared, in a second sort of the same kind.
 
 Both sorts are read as streams, so no group of equal keys has to fit into memory.
 """
@@ -42,7 +43,7 @@ _BYTE = _SEED.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint6
 _FACTOR = _SEED.integers(0, 2**63, 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _PLACE = "doc_id long, text_key int, start long, size long"
-_BLOCK = ["anchor", "content", "doc_id", "text_key", "start", "size"]
+_BLOCK = ["anchor", "content", "doc_id", "text_key", "start", "size", "periodic"]
 
 
 def _mix(value: np.ndarray) -> np.ndarray:
@@ -72,12 +73,13 @@ def _inside(ends: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 def find_blocks(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Blocks of the texts that ``ends`` (offsets from 0) cut ``data`` into.
 
-    Returns anchor, content hash, text number, start within the text, and number of strings.
+    Returns anchor, content hash, text number, start within the text, number of strings, and
+    whether the block may hold a string twice.
     """
     n = len(data) - LENGTH + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none, none.astype(bool)
     short, whole = _hashes(data)
     anchor = short
     for width in (1, 2, 4, 8, 16, 32):
@@ -90,12 +92,17 @@ def find_blocks(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     # first and last string together cover it, which makes the content hash complete.
     run = np.flatnonzero(opens)
     opens |= (np.arange(n) - np.repeat(run, np.diff(np.append(run, n)))) % LENGTH == 0
+    # If a block holds a string twice, its anchor stands in it twice: some string
+    # begins with the anchor, and the next one, which has lost that place, still has the same anchor.
+    again = np.zeros(n, bool)
+    again[:-1] = (short[: n - 1] == anchor[:-1]) & ~opens[1:]
     first = np.flatnonzero(opens)
     last = np.append(first[1:], n) - 1
+    periodic = np.logical_or.reduceat(again, first)[good[first]]
     first, last = first[good[first]], last[good[first]]
     size = last - first + 1
     content = _mix(whole[first] * _FACTOR[9] + whole[last] * _FACTOR[10] + size.astype(np.uint64))
-    return anchor[first], content, text[first], first - ends[text[first]], size
+    return anchor[first], content, text[first], first - ends[text[first]], size, periodic
 
 
 def _emit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +111,9 @@ def _emit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
         for a, b in slices(offsets, SLICE_BYTES):
             ends = offsets[a : b + 1] - offsets[a]
-            anchor, content, text, start, size = find_blocks(data[offsets[a] : offsets[b]], ends)
+            anchor, content, text, start, size, periodic = find_blocks(data[offsets[a] : offsets[b]], ends)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (anchor.view(np.int64), content.view(np.int64), ids[a:b][text], keys[a:b][text], start, size)],
+                [pa.array(x) for x in (anchor.view(np.int64), content.view(np.int64), ids[a:b][text], keys[a:b][text], start, size, periodic)],
                 names=_BLOCK,
             )
 
@@ -130,7 +137,7 @@ def _judge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             rows = [np.concatenate(pair) for pair in zip(lead, rows, strict=True)]
         if not len(rows[0]):
             continue
-        anchor, content, doc, key, start, _ = rows
+        anchor, content, doc, key, start, _, periodic = rows
         leads = ~_same([anchor, content])
         first = np.maximum.accumulate(np.where(leads, np.arange(len(leads)), 0))
         # A block at the place of the first one comes from a repeated input row, not from another text.
@@ -138,7 +145,7 @@ def _judge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _places([r[repeated] for r in rows], unsure=False)
         at = np.flatnonzero(leads)
         neighbours = anchor[at][1:] == anchor[at][:-1]
-        unsure = np.append(mixed, neighbours) | np.append(neighbours, False)
+        unsure = np.append(mixed, neighbours) | np.append(neighbours, False) | periodic[at]
         yield _places([r[at[:-1][unsure[:-1]]] for r in rows], unsure=True)
         lead, mixed = [r[at[-1:]] for r in rows], bool(unsure[-1])
     if mixed:
@@ -146,7 +153,7 @@ def _judge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _places(rows: list[np.ndarray], unsure: bool) -> pa.RecordBatch:
-    anchor, _, doc, key, start, size = rows
+    anchor, _, doc, key, start, size, _ = rows
     return pa.RecordBatch.from_arrays(
         [pa.array(x) for x in (doc, key, start, size, anchor, np.full(len(doc), unsure))],
         names=["doc_id", "text_key", "start", "size", "anchor", "unsure"],
@@ -268,7 +275,7 @@ def cut_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: st
     )
     place = ["doc_id", "text_key", "start"]
     plain = texts.select("doc_id", "text_key", "text")
-    blocks = plain.mapInArrow(_emit_blocks, f"anchor long, content long, {_PLACE}")
+    blocks = plain.mapInArrow(_emit_blocks, f"anchor long, content long, {_PLACE}, periodic boolean")
     judged = stored(
         blocks.repartition("anchor")
         .sortWithinPartitions("anchor", "content", *place)

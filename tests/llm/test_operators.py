@@ -30,6 +30,10 @@ def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(4)
     base = [prose(rng, 60) for _ in range(5)]
     rows = [(i * 3, prose(rng, rng.randint(0, 15)) + rng.choice(base)[rng.randint(0, 90):][: rng.randint(50, 400)] + prose(rng, 9)) for i in range(80)]
+    # One phrase repeated over little more than the shortest string, which stands nowhere else.
+    phrases = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=1 + i % 99)) for i in range(198)]
+    rows += [(2000 + i, (phrase * 200)[: rng.randint(101, 199)] + prose(rng, i % 2 * 9)) for i, phrase in enumerate(phrases)]
+    rows += [(3000, "#" * 150), (3001, "=" * 299)]
     rows += ODD[:-1]
     first, expected = set(), {}
     for doc, text in sorted(rows):
