@@ -13,6 +13,9 @@ from periodgrid.llm import near_dedup, private_data, quality_votes, suffix_dedup
 from periodgrid.llm.tables import stored
 from periodgrid.sources.tables import read_table
 
+#: Words of a shingle by which near copies are told. Shorter ones also match texts that merely share phrases.
+SHINGLE_WORDS = 5
+
 
 def _with_text(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
     """``changed`` with a new text and, where there is such a column, its new length, in the columns of ``docs``."""
@@ -30,7 +33,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: the one with the smallest id."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    copies = near_dedup.near_duplicates(docs, width=SHINGLE_WORDS).where("not kept").select("doc_id").distinct()
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -85,7 +85,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the size of its shingle set and the component that links put it in."""
-    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), width=2)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Near-duplicate documents by min-max hashing.
 
-Documents are linked if their sets of two-word shingles overlap by ``SIMILARITY`` or more
-(shared shingles over all shingles of both), and a component holds all that links reach.
+Documents are linked if their sets of shingles, runs of a few words, overlap by ``SIMILARITY`` or
+more (shared shingles over all shingles of both), and a component holds all that links reach.
 
 * A random order of shingles gives two values of a signature: its first and its last
   shingle. Sixty orders thus give 120 values, cut into 24 bands of five. Documents that
@@ -55,13 +55,14 @@ class _WordHashes(dict):
         return value
 
 
-def shingle_hashes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """Sorted distinct hashes of the pairs of neighbouring words; a single word stands for itself."""
+def shingle_hashes(words: list[bytes], known: dict[bytes, int], width: int) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``width`` words; fewer words are one shingle."""
     word = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    if len(word) > 1:
-        word = word[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ (word[1:] + np.uint64(0x632BE59BD9B4E019)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    word = (word ^ (word >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(word ^ (word >> np.uint64(32)))
+    run = word
+    for step in range(1, min(width, len(word))):
+        run = run[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ (word[step:] + np.uint64(0x632BE59BD9B4E019)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    run = (run ^ (run >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return np.unique(run ^ (run >> np.uint64(32)))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -74,13 +75,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate((low, high))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     known = _WordHashes()
     for batch in batches:
         sizes, sets, signatures = [], [], np.zeros((batch.num_rows, 2 * ORDERS), np.uint64)
         for row, text in enumerate(batch.column("text")):
             words = bytes(text.as_buffer()).lower().split()
-            shingles = shingle_hashes(words, known) if words else ()
+            shingles = shingle_hashes(words, known, width) if words else ()
             sizes.append(len(shingles))
             sets.append(xxhash.xxh3_128_digest(shingles) if words else None)
             if words:
@@ -99,10 +100,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     def shingles(text: pa.Scalar) -> set:
         words = bytes(text.as_buffer()).lower().split()
-        return set(zip(words, words[1:], strict=False)) if len(words) > 1 else set(words)
+        return set(zip(*(words[step:] for step in range(min(width, len(words)))), strict=False))
 
     for batch in batches:
         linked = []
@@ -113,19 +114,21 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose full shingle sets overlap enough; ``texts`` has doc_id and text."""
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(lambda batches: _confirm(batches, width), "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 2) -> DataFrame:
     """Per row of ``documents``: doc_id, n_shingles, component_id (the smallest id that links reach) and kept.
 
-    Words are runs of characters other than ASCII white space, and A to Z count as a to z.
+    Words are runs of characters other than ASCII white space, and A to Z count as a to z. A shingle has
+    ``width`` words; wider ones link only documents that share longer passages.
 
-    * A document without words has no shingles and no links; one with a single word has that word as its set.
+    * A document without words has no shingles and no links; one with fewer words than ``width`` has a single shingle of them all.
     * ``kept`` is true for the document that gives the component its id. A row without an id is never
       linked: its component is null and it is kept.
     * Rows with the same id and text all get the same answer.
@@ -135,7 +138,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     )
     sketches = ", ".join(f"{s} long" for s in _SKETCH)
     signed = stored(
-        texts.mapInArrow(_sign, f"doc_id long, n_shingles long, shingle_set binary, bands array<long>, {sketches}"), "signatures"
+        texts.mapInArrow(lambda batches: _sign(batches, width), f"doc_id long, n_shingles long, shingle_set binary, bands array<long>, {sketches}"), "signatures"
     )
     classes = (
         signed.where("shingle_set is not null and doc_id is not null").groupBy("shingle_set")
@@ -151,12 +154,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         members.where("head <> first").groupBy("head", "first").count()
         .groupBy("head").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
     )
-    links = stored(confirmed(best.select(F.col("first").alias("a"), F.col("head").alias("b")), compared), "links")
+    links = stored(confirmed(best.select(F.col("first").alias("a"), F.col("head").alias("b")), compared, width), "links")
     for turn in range(PROBES):
         probes = _probes(_open_bands(members, connected(links)), turn)
-        links = links.unionByName(stored(confirmed(probes, compared), "links"))
-    rest = _open_pairs(_open_bands(members, connected(links)), classes, compared)
-    links = links.unionByName(stored(confirmed(rest, compared), "links"))
+        links = links.unionByName(stored(confirmed(probes, compared, width), "links"))
+    rest = _open_pairs(_open_bands(members, connected(links)), classes, compared, width)
+    links = links.unionByName(stored(confirmed(rest, compared, width), "links"))
     found = connected(links)
     answer = (
         classes.select("shingle_set", "head").join(found, F.col("head") == F.col("node"), "left")
@@ -189,15 +192,15 @@ def _probes(bands: DataFrame, turn: int) -> DataFrame:
     return bands.where("component <> largest").join(inside, "band").select("a", F.col("head").alias("b")).distinct()
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     known = _WordHashes()
     for batch in batches:
-        sets = [shingle_hashes(bytes(text.as_buffer()).lower().split(), known) for text in batch.column("text")]
+        sets = [shingle_hashes(bytes(text.as_buffer()).lower().split(), known, width) for text in batch.column("text")]
         short = [(shingles >> np.uint64(32)).astype(np.uint32).view(np.int32) for shingles in sets]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(short, pa.list_(pa.int32()))], names=["head", "shingles"])
 
 
-def _open_pairs(bands: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+def _open_pairs(bands: DataFrame, classes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Pairs that share a band, lie in different components and overlap enough by short hashes of their shingles.
 
     In each band, only members outside its largest component look for partners. That covers
@@ -206,7 +209,7 @@ def _open_pairs(bands: DataFrame, classes: DataFrame, texts: DataFrame) -> DataF
     below the threshold, as short hashes may collide.
     """
     heads = bands.select(F.col("head").alias("doc_id")).distinct()
-    sets = texts.join(heads, "doc_id", "left_semi").mapInArrow(_sets, "head long, shingles array<int>")
+    sets = texts.join(heads, "doc_id", "left_semi").mapInArrow(lambda batches: _sets(batches, width), "head long, shingles array<int>")
     described = stored(sets.join(classes.select("head", "bands", *_SKETCH), "head"), "open-sets")
     one = bands.where("component <> largest").join(described, "head").alias("one")
     other = bands.join(described, "head").alias("other")

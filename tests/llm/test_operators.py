@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from periodgrid.llm import chat_format, main_text, near_dedup, piece_encoding, private_data, quality_votes
 from periodgrid.llm import simhash, slot_shards, suffix_dedup, window_packing
 
@@ -48,7 +49,8 @@ def test_repeated_passages_match_brute_force(spark):
     assert len(found) == len(rows) + 2 and {r.doc_id: bytes(r.kept) for r in found} == expected
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_duplicates_match_brute_force(spark, width):
     rng = random.Random(5)
     base = [prose(rng, 30).split() for _ in range(8)]
     rows = []
@@ -61,20 +63,27 @@ def test_near_duplicates_match_brute_force(spark):
     sets = {}
     for doc, text in rows[:-1]:
         words = re.findall(r"[^\x20\t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[doc] = set(zip(words, words[1:], strict=False)) if len(words) > 1 else set(words)
+        sets[doc] = {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
     component = {doc: doc for doc in sets}
     for a in sorted(sets):
         for b in sorted(sets):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((component[a], component[b]))
                 component = {doc: low if c == high else c for doc, c in component.items()}
-    found = near_dedup.near_duplicates(documents(spark, rows)).collect()
+    found = near_dedup.near_duplicates(documents(spark, rows), width=width).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found if r.doc_id is not None} == {
         doc: (len(sets[doc]), c, c == doc) for doc, c in component.items()
     }
     assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)]
 
 
+def test_the_pipeline_keeps_texts_that_share_only_short_phrases(spark):
+    words = [f"w{i}" for i in range(60)]
+    edited = ["new" if i in (15, 30, 45) else w for i, w in enumerate(words)]
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words))])
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {1, 2}
+
+
 def test_private_data_is_found_and_masked(spark):
     texts = [
         "mail jo@ex.org, 10.0.0.1 and 300.1.1.1", "card 4111 1111 1111 1111 or +1 (743) 555-3824", "4111111111111112", None, "9" * 20000,
