@@ -3,6 +3,9 @@
 A page is cut into blocks of text. Where a block stands and what it looks like set the cost of calling it content and
 that of calling it boilerplate, and neighbours and blocks of one parent pay if they are labelled differently. The cheapest
 labelling of the whole page is a minimum cut, found by maximum flow.
+
+Names such as "sidebar" or "comments" mark an element as boilerplate, but they also stand on wrappers of whole articles. So a
+mark only has a cost, which is the lower, the more of the page's text lies inside the element.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ _TAG = re.compile(
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
-#: Elements and name parts (of classes, ids and roles) that hold no article text.
-ASIDE = frozenset("nav footer aside form menu button dialog head".split())
+#: Elements that hold no article text, and name parts (of classes, ids and roles) of elements that seldom do.
+ASIDE = frozenset("nav footer aside menu button dialog head".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav"
     " navbar navigation newsletter notice notices pagination popup promo promoted related reply replies share sharing sidebar social sponsor"
@@ -37,22 +40,50 @@ ASIDE_NAMES = frozenset(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 #: Cost that no sum of others reaches, costs of a label against the evidence, and of unlike labels of neighbours and siblings.
-NEVER, ARTICLE, HEADING, NEXT, SIBLING = 10_000, 12, 2, 1, 2
+NEVER, MARKED, ARTICLE, HEADING, NEXT, SIBLING = 10_000, 48, 12, 2, 1, 2
 
 
 class Block:
     """A block of text with its parent, the characters inside links, and what surrounds it."""
 
-    __slots__ = ("text", "linked", "parent", "aside", "article", "heading")
+    __slots__ = ("text", "linked", "parent", "aside", "article", "heading", "mark", "doubt")
 
-    def __init__(self, text: str, linked: int, parent: int, aside: bool, article: bool, heading: bool) -> None:
+    def __init__(self, text: str, linked: int, parent: int, aside: bool, article: int, heading: bool, mark: int) -> None:
         self.text, self.linked, self.parent, self.aside, self.article, self.heading = text, linked, parent, aside, article, heading
+        self.mark, self.doubt = mark, 0
+
+
+def weigh_marks(found: list[Block], above: list[int], holders: dict[int, int], void: set[int]) -> None:
+    """Sets each block's ``doubt``, the cost of taking it in although elements around it are marked.
+
+    ``above`` has each mark's next outer one (0: none), ``holders`` the mark around each article, and
+    ``void`` marks that do not count. Those around the longest article do not count either.
+    """
+    inside, articles = [0] * len(above), dict.fromkeys(holders, 0)
+    for block in found:
+        if not block.aside:
+            inside[block.mark] += len(block.text)
+            if block.article:
+                articles[block.article] += len(block.text)
+    for mark in range(len(above) - 1, 0, -1):
+        inside[above[mark]] += inside[mark]
+    mark = holders[max(articles, key=articles.__getitem__)] if articles else 0
+    while mark:
+        void.add(mark)
+        mark = above[mark]
+    doubt = [0] * len(above)
+    for mark in range(1, len(above)):
+        share = min(1, (inside[0] - inside[mark]) / max(1, inside[mark]))
+        doubt[mark] = max(doubt[above[mark]], 0 if mark in void else round(MARKED * share * share))
+    for block in found:
+        block.doubt = doubt[block.mark]
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space made single."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack: list[tuple[str, int, bool, int, int]] = [("", 0, False, 0, 0)]
+    above, holders, void = [0], {}, set()
     text: list[str] = []
     linked, link, number, at = 0, False, 0, 0
 
@@ -60,9 +91,9 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         words = " ".join(unescape("".join(text)).split())
         if words:
-            tag, parent, aside, article = stack[-1]
+            tag, parent, aside, article, mark = stack[-1]
             up = stack[-2][1] if tag in CLOSED_BY_NEXT or tag[:1] == "h" and len(stack) > 1 else parent
-            found.append(Block(words, linked, up, aside, article, tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
+            found.append(Block(words, linked, up, aside, article, tag in ("h1", "h2", "h3", "h4", "h5", "h6"), mark))
         text.clear()
         linked = 0
 
@@ -88,13 +119,26 @@ def blocks(html: str) -> list[Block]:
         elif name not in VOID:
             if name in CLOSED_BY_NEXT and stack[-1][0] == name:
                 stack.pop()
-            _, _, aside, article = stack[-1]
+            _, _, aside, article, mark = stack[-1]
             names = {p for m in _NAMES.finditer(match[4]) for p in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if match[4] else ()
-            aside = aside or name in ASIDE or (name == "header" and not article) or any(p in ASIDE_NAMES for p in names)
             number += 1
-            stack.append((name, number, aside, article or name in ("article", "main")))
+            if name in ("body", "main"):
+                aside = False
+                outer = mark
+                while outer and outer not in void:
+                    void.add(outer)
+                    outer = above[outer]
+            aside = aside or name in ASIDE or (name == "header" and not article)
+            if name in ("article", "main"):
+                article = number
+                holders[number] = mark
+            elif name != "body" and (name == "form" or any(p in ASIDE_NAMES for p in names)):
+                above.append(mark)
+                mark = len(above) - 1
+            stack.append((name, number, aside, article, mark))
     text.append(html[at:])
     flush()
+    weigh_marks(found, above, holders, void)
     return found
 
 
@@ -103,8 +147,9 @@ def costs(block: Block, page_has_article: bool) -> tuple[int, int]:
     if block.aside:
         return 0, NEVER
     length = len(block.text)
-    leave = ARTICLE * block.article + HEADING * block.heading + min(8, length // 40) + 2 * (block.text[-1] in ".!?…\"”»")
-    take = ARTICLE * (page_has_article and not block.article) + (8 if 2 * block.linked > length else 0) + 3 * (length < 25)
+    # That a marked part lies in an article does not speak for it: advertisements and comments do, too.
+    leave = ARTICLE * (block.article > 0 and not block.doubt) + HEADING * block.heading + min(8, length // 40) + 2 * (block.text[-1] in ".!?…\"”»")
+    take = block.doubt + ARTICLE * (page_has_article and not block.article) + (8 if 2 * block.linked > length else 0) + 3 * (length < 25)
     return leave, take
 
 

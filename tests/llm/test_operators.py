@@ -181,6 +181,20 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text or html == "<p"
 
 
+LONG = "<h1>Title</h1>" + "<p>This sentence belongs to the article and has some length to it.</p>" * 6
+REMARKS = "<div id=comments><p>Nice article, thanks a lot for writing it.</p><p>I agree.</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{}</body>", "<div class='no-sidebar'>{}</div>", "<form action=x>{}</form>", "<head><title>T</title><body>{}",
+    "<article class='post comments-open'>{}</article>", "<div class='no-sidebar'><article>{}</article></div>", "<form><div id=widget-page><main>{}</main></div></form>",
+])
+@pytest.mark.parametrize("rest", ["", REMARKS])
+def test_names_on_wrappers_do_not_lose_the_article(page, rest):
+    text = "\n\n".join(["Title"] + ["This sentence belongs to the article and has some length to it."] * 6)
+    assert main_text.main_text(page.format(LONG + rest)) == main_text.main_text(page.format(LONG) + rest) == text
+
+
 def test_empty_tables(spark):
     none = documents(spark, [(1, "x")]).where("doc_id > 1")
     assert suffix_dedup.cut_repeats(none).count() == near_dedup.near_duplicates(none).count() == 0
