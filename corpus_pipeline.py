@@ -6,7 +6,7 @@ session's shared folder and hands to the next. All but the last keep the columns
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.llm import near_dedup, private_data, quality_votes, suffix_dedup, window_packing
@@ -17,12 +17,11 @@ from periodgrid.sources.tables import read_table
 SHINGLE_WORDS = 5
 
 
-def _with_text(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
-    """``changed`` with a new text and, where there is such a column, its new length, in the columns of ``docs``."""
-    out = changed.withColumn("text", text)
+def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    """``changed`` in the columns of ``docs``, with the lengths of its texts where there is a column for them."""
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,17 +37,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes passages that also stand in an earlier document, with what a cut leaves of a character."""
-    cut = suffix_dedup.cut_repeats(docs)
-    text = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") > 0, F.translate(F.make_valid_utf8(text), "�", "")).otherwise(text)
-    return _with_text(docs, cut.select("row.*", text.alias("text")), F.col("text"))
+    """Removes passages that also stand in an earlier document, with characters that a passage holds in part."""
+    cut = suffix_dedup.cut_repeats(docs, whole_characters=True)
+    return _with_text(docs, cut.select("row.*", F.col("kept").cast("string").alias("text")))
 
 
 def private_spans(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Puts the kind of each piece of personal data in its place."""
     found = private_data.find_private_data(docs)
-    return _with_text(docs, found, private_data.mask(F.col("text"), F.col("spans")))
+    return _with_text(docs, found.select("row.*", private_data.mask(F.col("text"), F.col("spans")).alias("text")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -36,8 +36,11 @@ def _joined(spans: Column) -> Column:
 def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many strict matches of each kind it has, their digest, and all spans found."""
     found = private_data.find_private_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in private_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(_joined(F.col("base_spans")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("row.doc_id", *map(count, private_data.KINDS), F.sha2(_joined(F.col("base_spans")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

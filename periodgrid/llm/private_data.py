@@ -36,8 +36,9 @@ STRICT = {
 GENEROUS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}",
     "ip": r"(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])",
-    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])",
-    "phone": r"(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5})(?![0-9])",
+    "phone": r"(?:\+[0-9]{1,3}[\x20.-]?(?:\(?[0-9]{2,4}\)?[\x20.-]?){2}[0-9]{3,4}|\+[0-9]{2,3}[\x20.-][0-9](?:[\x20.-][0-9]{2}){4}"
+    r"|(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4})(?![0-9])",
 }
 BYTE_PARTS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"
 
@@ -61,19 +62,24 @@ def _digits(value: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of a pattern as spans. A match is the first place after the one before where its string occurs."""
+    """All matches of a pattern as spans. What lies between them, found by splitting the text at them, tells where they start."""
 
-    def add(done: Column, value: Column) -> Column:
-        start = F.call_function("locate", value, text, done["at"] + 1) - 1
-        return _let(start, lambda s: F.struct(
-            (s + F.length(value)).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                F.lit(kind).alias("kind"), s.alias("start"), (s + F.length(value)).alias("end"), value.alias("value")
-            ))).alias("spans"),
-        ))
+    def placed(values: Column) -> Column:
+        between = F.slice(F.split(text, pattern), 1, F.size(values))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), empty, add, lambda done: done["spans"])
+        def add(done: Column, part: Column) -> Column:
+            return _let(done["at"] + F.length(part["between"]), lambda start: _let(start + F.length(part["value"]), lambda end: F.struct(
+                end.alias("at"),
+                F.concat(done["spans"], F.array(F.struct(
+                    F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value")
+                ))).alias("spans"),
+            )))
+
+        parts = F.zip_with(between, values, lambda b, v: F.struct(b.alias("between"), v.alias("value")))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda done: done["spans"])
+
+    nothing = F.array().cast(_SPAN)
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda v: F.when(F.size(v) > 0, placed(v)).otherwise(nothing))
 
 
 def _valid(span: Column) -> Column:
@@ -110,7 +116,7 @@ def _overlap(one: Column, other: Column) -> Column:
 
 
 def find_spans(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """Adds ``base`` (strict spans) and ``proposed`` (generous ones with their properties) to ``documents``.
+    """``row`` (a struct of all columns but the text), ``text``, ``base`` (strict spans) and ``proposed`` (generous ones with their properties).
 
     Spans count code points from 0, with the end exclusive. A null text has none.
     """
@@ -128,10 +134,12 @@ def find_spans(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
     flags = "".join(f",{p}:boolean" for p in PROPERTIES)
     nothing = F.array().cast(f"array<struct<kind:string,start:int,end:int{flags}>>")
-    return documents.withColumns({
-        "base": F.when(some, F.filter(strict, _valid)).otherwise(F.array().cast(_SPAN)),
-        "proposed": F.when(some, F.transform(generous, described)).otherwise(nothing),
-    })
+    rest = [F.col(f"`{c}`") for c in documents.columns if c != text_column]
+    return documents.select(
+        F.struct(F.lit(0).alias("_"), *rest).alias("row"), F.col(text_column).alias("text"),
+        F.when(some, F.filter(strict, _valid)).otherwise(F.array().cast(_SPAN)).alias("base"),
+        F.when(some, F.transform(generous, described)).otherwise(nothing).alias("proposed"),
+    )
 
 
 #: A tree: a property, then for "yes" and for "no" a further property with its two values, or one value for both.
@@ -250,18 +258,15 @@ def _listed(spans: Column) -> Column:
 
 
 def find_private_data(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """Adds ``base_spans`` and ``spans`` (those and the learned ones), arrays of (kind, start, end).
+    """One row per input row: ``row`` (a struct of all its columns but the text), ``text``, ``base_spans`` and ``spans``.
 
-    Input columns of these names, or named base or proposed, are replaced. A null text has no spans.
+    Both are arrays of (kind, start, end); ``spans`` has the strict spans and the learned ones. A null text stays null and has
+    no spans. Repeated rows are judged alike, and other columns may have any names.
     """
-    found = find_spans(documents, text_column)
     trees, limits = learn(find_spans(documents.select(F.col(text_column).alias("text"))))
-    return (
-        found.withColumn("added", _chosen(trees, limits))
-        .withColumn("base_spans", _listed(F.col("base")))
-        .withColumn("spans", _listed(F.concat(
-            F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))), F.col("added"))))
-        .drop("base", "proposed", "added")
+    plain = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return find_spans(documents, text_column).select(
+        "row", "text", _listed(F.col("base")).alias("base_spans"), _listed(F.concat(plain, _chosen(trees, limits))).alias("spans")
     )
 
 

@@ -24,6 +24,7 @@ Both sorts are read as streams, so no group of equal keys has to fit into memory
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -230,7 +231,16 @@ def _judge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _widened(text: memoryview, start: int, end: int) -> tuple[int, int]:
+    """The run from ``start`` to ``end``, grown until it cuts no UTF-8 character."""
+    while 0 < start < len(text) and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def _remove(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
         texts, runs = batch.column("text"), batch.column("runs")
@@ -240,6 +250,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start, size = (runs[row].values.field(c).to_numpy() for c in ("start", "size"))
                 order = np.argsort(start, kind="stable")
                 for a, b in zip(start[order].tolist(), (start + size + LENGTH - 1)[order].tolist(), strict=True):
+                    if whole_characters:
+                        a, b = _widened(text, a, b)
                     if a > end or not spans:
                         parts.append(text[end:a])
                         spans, removed, end = spans + 1, removed + b - a, b
@@ -255,9 +267,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def cut_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def cut_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", whole_characters: bool = False) -> DataFrame:
     """What is left of each text once repeated strings of :data:`LENGTH` bytes are gone.
 
+    With ``whole_characters``, characters that such a string covers in part go as well, so what is left can be read as text.
+
     Returns one row per input row: ``row`` (a struct of all its columns but the text),
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the bytes left).
 
@@ -297,4 +311,6 @@ def cut_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: st
         .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
     )
     schema = texts.select("row").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-    return texts.join(runs.hint("shuffle_hash"), ["doc_id", "text_key"], "left").select("row", "text", "runs").mapInArrow(_remove, schema)
+    return texts.join(runs.hint("shuffle_hash"), ["doc_id", "text_key"], "left").select("row", "text", "runs").mapInArrow(
+        partial(_remove, whole_characters=whole_characters), schema
+    )
