@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from periodgrid.llm import (
     chat_format,
+    filter_audit,
     main_text,
     near_dedup,
     piece_encoding,
@@ -101,3 +102,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how much of it repeats earlier text, and a digest of the rest."""
     cut = suffix_dedup.cut_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, order of five quality filters and step, what the filter removes and what it has lost to earlier ones."""
+    return filter_audit.audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
