@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from periodgrid.llm import (
     chat_format,
     filter_audit,
+    language_parsing,
     main_text,
     near_dedup,
     piece_encoding,
@@ -107,3 +108,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source, order of five quality filters and step, what the filter removes and what it has lost to earlier ones."""
     return filter_audit.audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its language as told from its text. Three quarters of the documents teach it; ``held_out`` marks the others."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents = read_table(spark, tables_dir, "documents")
+    model = language_parsing.learn(documents.where(~held_out).select("text", "lang"))
+    told = language_parsing.predict(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return told.select("row.doc_id", "row.held_out", F.col("language").alias("lang_pred"), "score")
