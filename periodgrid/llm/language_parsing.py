@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Texts per language that are learned from, and characters taken of each. This bounds what the driver gets.
-SAMPLE_TEXTS, SAMPLE_CHARACTERS = 256, 400
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 160, 400
 #: Letters that are told apart; rarer ones share their numbers. 0 is all that is no letter, and 63 letters that no sample has.
 LETTERS, BREAK, UNKNOWN = 62, 0, 63
 #: Letters after which a parse starts anew, so that long texts are parsed in parallel, and how many are followed at once.
@@ -125,14 +125,14 @@ def build_model(samples: dict[str, list[str]]) -> Model:
         sizes += map(len, moves)
         targets += (before + m[letter] for m in moves for letter in sorted(m))
     first = np.cumsum([0, *sizes])[:-1]
-    return Model(list(samples), letter_of, np.array(letters, np.uint64), first.astype(np.int32), np.array([*targets, 0], np.int32), np.array(root, np.int32), np.array(bits))
+    return Model(list(samples), letter_of, np.array(letters, np.uint64), first, np.array([*targets, 0]), np.array(root, np.int64), np.array(bits))
 
 
 def _follow(model: Model, state: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each state has a transition for its text's letter, and where it leads."""
-    known = model.letters[state]
+    known = model.letters.take(state)
     bit = np.uint64(1) << letter
-    return (known & bit) > 0, model.target[model.first[state] + np.bitwise_count(known & (bit - np.uint64(1)))]
+    return (known & bit) > 0, model.target.take(model.first.take(state) + np.bitwise_count(known & (bit - np.uint64(1))))
 
 
 def count_phrases(numbers: np.ndarray, ends: np.ndarray, model: Model) -> np.ndarray:
@@ -153,7 +153,7 @@ def count_phrases(numbers: np.ndarray, ends: np.ndarray, model: Model) -> np.nda
         for step in range(length[0]):
             going = int(np.searchsorted(-length, -step))
             letter = numbers[start[:going] + step].astype(np.uint64)
-            on, after = _follow(model, state[:, :going], np.broadcast_to(letter, (len(state), going)))
+            on, after = _follow(model, state[:, :going], letter)
             language, column = np.nonzero(~on)
             # The phrase so far ends before this letter, which begins the next one, or is one by itself if the language lacks it.
             root = model.root[language]
