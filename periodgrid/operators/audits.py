@@ -278,8 +278,8 @@ def columns_rule(df: DataFrame) -> int:
     return 0 if declared == actual else 1
 
 
-def contract_counts(snapshot: DataFrame) -> DataFrame:
-    """One row: ``rows`` and the violation count of every data rule, from one aggregation.
+def contract_aggregates(snapshot: DataFrame) -> list[F.Column]:
+    """``rows`` and the violation count of every data rule, as aggregates over the snapshot.
 
     ``date_not_null`` counts NULL dates; a width rule counts values longer than
     the column allows (characters, spaces included; NULL passes). A rule whose
@@ -292,12 +292,12 @@ def contract_counts(snapshot: DataFrame) -> DataFrame:
     for col, width in SNAPSHOT_WIDTHS.items():
         value = F.count_if(F.length(F.col(col).cast("string")) > width) if col in present else rows
         aggs.append(value.alias(f"{col}_len"))
-    return snapshot.agg(*aggs)
+    return aggs
 
 
 def contract_violations(snapshot: DataFrame) -> DataFrame:
     """One row per rule of the reporting table's contract: ``rule, violations, passed``."""
-    counts = contract_counts(snapshot)
+    counts = snapshot.agg(*contract_aggregates(snapshot))
     exprs = [F.struct(F.lit("columns").alias("rule"), F.lit(columns_rule(snapshot)).cast(T.LongType()).alias("violations"))]
     for rule in CONTRACT_RULES[1:]:
         exprs.append(F.struct(F.lit(rule).alias("rule"), F.col(rule).cast(T.LongType()).alias("violations")))
@@ -364,7 +364,7 @@ __all__ = [
     "calendar_gaps",
     "CONTRACT_RULES",
     "columns_rule",
-    "contract_counts",
+    "contract_aggregates",
     "contract_violations",
     "duplicate_dimension_keys",
     "duplicate_keys",

@@ -124,21 +124,25 @@ def volume(tables, window: DayWindow, group_on: str = "normalized", cases: DataF
     return out
 
 
-def revenue(tables, window: DayWindow, group_on: str = "normalized", cases: DataFrame | None = None) -> DataFrame:
-    """Daily revenue: sum of ``jo_amount`` by the day, site and exam type of the line's case.
-
-    Every line counts, whatever its sign, account or posting time.
-    """
-    cases = cases if cases is not None else cases_in(tables, window)
+def billed_lines(tables, cases: DataFrame, *columns: str) -> DataFrame:
+    """Journal lines with their amount and ``columns``, joined to their exam and to the case that they bill."""
     case_tx = tables["account_transact"].select("at_serial", "at_source_key").join(
         cases, F.col("at_source_key") == F.col("ce_serial")
     )
     lines = (
         tables["account_journal"]
-        .select("jo_at_serial", "jo_ref_key", "jo_amount")
+        .select("jo_at_serial", "jo_ref_key", "jo_amount", *columns)
         .join(exam_types(tables), F.col("jo_ref_key") == F.col("ex_serial"))
     )
-    joined = lines.join(case_tx, F.col("jo_at_serial") == F.col("at_serial"))
+    return lines.join(case_tx, F.col("jo_at_serial") == F.col("at_serial"))
+
+
+def revenue(tables, window: DayWindow, group_on: str = "normalized", cases: DataFrame | None = None) -> DataFrame:
+    """Daily revenue: sum of ``jo_amount`` by the day, site and exam type of the line's case.
+
+    Every line counts, whatever its sign, account or posting time.
+    """
+    joined = billed_lines(tables, cases if cases is not None else cases_in(tables, window))
     keys = _group_cols(group_on)
     out = joined.groupBy(*keys).agg(F.sum("jo_amount").alias("revenue"))
     if group_on == "raw":

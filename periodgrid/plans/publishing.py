@@ -50,7 +50,8 @@ def export_csv(df: DataFrame, target: FolderTable) -> DataFrame:
 def snapshot_csv_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The snapshot as CSV files with a header line; returns the files read back."""
     snap = snapshot_frame(spark, tables_dir)
-    table = FolderTable(spark, target or work_folder(spark, "snapshot-csv"), fmt="csv", options=CSV_OPTIONS, read_options=CSV_READ_OPTIONS)
+    folder = target or work_folder(spark, "snapshot-csv")
+    table = FolderTable(spark, folder, fmt="csv", options=CSV_OPTIONS, read_options=CSV_READ_OPTIONS, hide_replaced=True)
     return export_csv(snap.select(*SNAPSHOT.fieldNames()), table)
 
 

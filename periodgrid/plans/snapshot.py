@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from periodgrid.config import ReportRun, add_years
 from periodgrid.operators import calendar, facts, grid, prior_year, reports, snapshot
 from periodgrid.plans.common import open_run, year_facts
 from periodgrid.schemas import SNAPSHOT
@@ -82,8 +84,12 @@ def snapshot_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_run(spark: SparkSession, tables_dir: str, table: FolderTable) -> PublishReport:
+    """:func:`publish_tables` for the run and tables of a job."""
+    return publish_tables(*open_run(spark, tables_dir), table)
+
+
+def publish_tables(tables, run: ReportRun, table: FolderTable) -> PublishReport:
     """Build the snapshot, publish it in full to ``table`` and report the rows of each input and of the target."""
-    tables, run = open_run(spark, tables_dir)
     current, prior = year_facts(tables, run)
     inputs = {
         "dates": tables["fiscal_dates"], "public_holidays": tables["public_holidays"], "budget": tables["budget"],
@@ -115,13 +121,22 @@ def financial_snapshot(spark: SparkSession, tables_dir: str, target: str | None
 
 def snapshot_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spot check: the first clinic (in code-point order) and modality ``US``
-    over the week around the end of February of the current fiscal year."""
+    over the week around the end of February of the current fiscal year.
+
+    Facts are built for that week and its days of the year before only. The whole year's volume is read for its first day alone,
+    which decides the leap-day rule.
+    """
     tables, run = open_run(spark, tables_dir)
-    snap = snapshot.build_snapshot(tables, run, year_facts=year_facts(tables, run))
-    first_clinic = tables["clinics"].agg(F.min("sl_key").alias("first_clinic"))
     year = run.fy_start.year + (1 if run.fy_start.month > 2 else 0)
-    rows = snapshot.snapshot_slice(snap, dt.date(year, 2, 24), dt.date(year, 3, 2), modality_key="US")
-    return rows.join(F.broadcast(first_clinic), F.col("clinic_key") == F.col("first_clinic")).select(
+    first, last = dt.date(year, 2, 24), dt.date(year, 3, 2)
+    if run.reporting_year is None:
+        detected = prior_year.current_year(facts.daily_volume(tables, facts.current_window(run))).first()
+        run = replace(run, reporting_year=detected["current_year"])
+    days = (facts.DayWindow(first, min(last, run.as_of)), facts.DayWindow(add_years(first, -1), add_years(last, -1)))
+    dates = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
+    snap = snapshot.build_snapshot(tables, run, year_facts=tuple(facts.daily_fact(tables, d) for d in days), dates=dates)
+    first_clinic = tables["clinics"].agg(F.min("sl_key").alias("first_clinic"))
+    return snap.where(F.col("modality_key") == "US").join(F.broadcast(first_clinic), F.col("clinic_key") == F.col("first_clinic")).select(
         *SNAPSHOT.fieldNames()
     )
 

@@ -14,7 +14,9 @@ a rerun never doubles rows, and two concurrent writers cannot both commit the
 same sequence number. Earlier versions stay on disk for readers still using
 them. A table opened with ``keep_own`` removes versions that it wrote itself in
 this run once ``keep_own`` newer ones are committed (a stream commits a
-version per micro-batch); versions from other runs are never removed.
+version per micro-batch); versions from other runs are never removed. With
+``hide_replaced``, a replaced version gets a name that begins with an underscore, which Spark and
+other readers of whole folders skip, so they see the current rows once.
 
 The file-system calls go through Hadoop's ``FileSystem`` API of the session,
 so the same code works for any path scheme the cluster is configured for.
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +56,7 @@ class FolderTable:
         options: dict | None = None,
         keep_own: int | None = None,
         read_options: dict | None = None,
+        hide_replaced: bool = False,
     ):
         if fmt not in ("parquet", "csv"):
             raise ValueError("fmt must be 'parquet' or 'csv'")
@@ -60,6 +64,7 @@ class FolderTable:
             raise ValueError("keep_own must be at least 1")
         self.spark = spark
         self.keep_own = keep_own
+        self.hide_replaced = hide_replaced
         self._own_versions: list[str] = []
         self.path = path.rstrip("/")
         self.fmt = fmt
@@ -139,12 +144,14 @@ class FolderTable:
             reader = reader.schema(schema)
         return reader
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """Rows of the latest commit."""
-        commit = self.latest()
+    def read(self, schema: T.StructType | None = None, commit: Commit | None = None) -> DataFrame:
+        """Rows of ``commit``, by default the latest one."""
+        commit = commit or self.latest()
         if commit is None:
             raise FileNotFoundError(f"no committed table at {self.path}")
         path = f"{self.path}/{commit.version}"
+        if self.hide_replaced and not self._fs.exists(self._Path(path)):
+            path = f"{self.path}/_{commit.version}"
         return self._reader(schema).format(self.fmt).load(path)
 
     def _write_version(self, df: DataFrame, partition_by: list[str] | None) -> str:
@@ -174,11 +181,33 @@ class FolderTable:
         rows: int | None = None,
     ) -> Commit:
         """Write ``df`` as a new version and commit it; readers switch at the commit."""
+        return self.replace_if(df, lambda: rows, partition_by, batch)
+
+    def replace_if(
+        self,
+        df: DataFrame,
+        accept: Callable[[], int | None],
+        partition_by: list[str] | None = None,
+        batch: int | None = None,
+    ) -> Commit:
+        """Write ``df`` as a new version, and commit it with the number of rows that ``accept`` then returns.
+
+        If ``accept`` raises, the new version is removed and the table stays as it was.
+        """
         expected = self.latest()
         version = self._write_version(df, partition_by)
+        try:
+            rows = accept()
+        except Exception:
+            self._fs.delete(self._Path(f"{self.path}/{version}"), True)
+            raise
         commit = self._commit(version, batch, rows, expected)
         self._own_versions.append(version)
         self._drop_old_own_versions()
+        if self.hide_replaced and expected is not None:
+            old = self._Path(f"{self.path}/{expected.version}")
+            if self._fs.exists(old):
+                self._fs.rename(old, self._Path(f"{self.path}/_{expected.version}"))
         return commit
 
     def _drop_old_own_versions(self) -> None:

@@ -271,3 +271,16 @@ def test_reporting_year_override(spark):
     fixed = ReportRun("2025-06-15", reporting_year=2025)
     rows = snapshot.build_snapshot(t, fixed).where(F.col("date") == F.lit(d("2025-02-28"))).collect()
     assert {r.exams_prior for r in rows} == {0.0}
+
+
+def test_the_daily_fact_is_sorted_with_missing_codes_last(spark):
+    t = _fact_tables(
+        spark,
+        cases=[(1, "2025-01-11 09:00:00", "A"), (2, "2025-01-10 10:00:00", None), (3, "2025-01-10 10:00:00", "B"), (4, "2025-01-10 08:00:00", "A")],
+        procs=[(10, 1, 100, 1), (11, 2, 100, 2), (12, 3, 101, 3), (13, 3, 100, 4), (14, 4, 102, 5), (15, 4, 101, 6)],
+        exams=[(100, "CT"), (101, None), (102, "MR")],
+    )
+    in_order = facts.daily_fact(t, facts.trailing_window(RUN), group_on="raw", sort=True).collect()
+    assert [(r.ce_start.day, r.ce_site, r.ex_type) for r in in_order] == [
+        (10, "A", "MR"), (10, "A", None), (10, "B", "CT"), (10, "B", None), (10, None, "CT"), (11, "A", "CT"),
+    ]

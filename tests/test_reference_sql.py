@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from periodgrid.plans import audits, daily, publishing, snapshot
+from periodgrid.plans import analysis, audits, daily, publishing, snapshot
 from periodgrid.plans.oracle import reference_sql
 from periodgrid.streaming import jobs as streaming
 from tests.compare import diff, duck_rows
@@ -32,6 +32,10 @@ JOBS = {
     "raw_prior_year": daily.raw_prior_year,
     "weekly_run_history": daily.weekly_run_history,
     "unbilled_exams": daily.unbilled_exams,
+    "revenue_accrual_estimate": analysis.revenue_accrual_estimate,
+    "working_day_comparison": analysis.working_day_comparison,
+    "revenue_change_drivers": analysis.revenue_change_drivers,
+    "ledger_report_bridge": analysis.ledger_report_bridge,
     "full_year_outlook": snapshot.full_year_outlook,
     "volume_lost_in_joins": audits.volume_lost_in_joins,
     "revenue_lost_in_joins": audits.revenue_lost_in_joins,

@@ -60,6 +60,27 @@ def test_publish_creates_the_target_and_skips_an_empty_snapshot(spark):
     assert target.read(SNAPSHOT).count() == 1
 
 
+def test_a_refused_snapshot_leaves_no_files(spark, tmp_path):
+    target = FolderTable(spark, str(tmp_path / "table"))
+    publish_snapshot(_snap(spark, [_row("A1")]), target)
+    for refused in ([_row("A" * 11), _row("A2")], []):
+        try:
+            publish_snapshot(_snap(spark, refused), target)
+        except ContractViolation as problem:
+            assert "clinic_key_len': 1" in str(problem)
+    assert len(list((tmp_path / "table").glob("v-*"))) == len(target.commits()) == 1
+
+
+def test_an_export_replaces_the_files_of_the_one_before(spark, tmp_path):
+    folder = str(tmp_path / "csv")
+    for key in ("A1", "A2", "A3"):
+        target = FolderTable(spark, folder, fmt="csv", options=CSV_OPTIONS, hide_replaced=True)
+        export_csv(_snap(spark, [_row(key)]), target)
+        whole = spark.read.options(**CSV_OPTIONS, header=True, recursiveFileLookup=True, pathGlobFilter="*.csv").csv(folder)
+        assert [r.clinic_key for r in whole.collect()] == [key]
+    assert [r.clinic_key for r in target.read(SNAPSHOT, target.commits()[0]).collect()] == ["A1"]
+
+
 def test_contract_failure_keeps_the_old_rows(spark):
     target = _target(spark)
     good = _snap(spark, [_row()])
