@@ -11,7 +11,7 @@ mark only has a cost, which is the lower, the more of the page's text lies insid
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,24 +19,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
+_TAG = re.compile(r"<(?:(!--)|([!?])|(/?)([a-z][a-z0-9]*))", re.IGNORECASE)
+_ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+")
+#: Tags with unpaired quotes after which a page's quotes no longer count.
+UNPAIRED = 20
+#: Elements whose content is no text of the page.
+UNREAD = frozenset("script style noscript template title textarea svg iframe select".split())
 #: Elements that do not end a block of text.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
-#: Elements that hold no article text, and name parts (of classes, ids and roles) of elements that seldom do.
+#: Elements that hold no article text, names (of classes, ids and roles) of elements that seldom do, and words that may go with these.
 ASIDE = frozenset("nav footer aside menu button dialog head".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav"
     " navbar navigation newsletter notice notices pagination popup promo promoted related reply replies share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget contentinfo complementary search alert".split()
 )
+PLAIN_NAMES = frozenset("area bar block bottom box container content form inner item items left link links list main outer posts right section site slot thread top unit wrap wrapper".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 #: Cost that no sum of others reaches, costs of a label against the evidence, and of unlike labels of neighbours and siblings.
@@ -79,11 +79,47 @@ def weigh_marks(found: list[Block], above: list[int], holders: dict[int, int], v
         block.doubt = doubt[block.mark]
 
 
+def tags(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of each tag; comments and unread elements are tags without a name.
+
+    A tag without an end makes the rest of the page text. Where quotes do not pair up, a tag ends at the next ">". After
+    :data:`UNPAIRED` such tags, quotes no longer count, so that no page is read again for every tag.
+    """
+    at, unpaired = 0, 0
+    while match := _TAG.search(html, at):
+        start, at = match.span()
+        if match[1]:
+            end = html.find("-->", at)
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, False, "", ""
+            continue
+        end = _ATTRIBUTES.match(html, at).end() if match[4] and unpaired < UNPAIRED else -1
+        if end < 0 or html[end : end + 1] != ">":
+            unpaired += end >= 0
+            end = html.find(">", at)
+        if end < 0:
+            return
+        name, inside, at = (match[4] or "").lower(), html[at:end], end + 1
+        if name in UNREAD and not match[3]:
+            close = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
+            name, at = "", close.end() if close else len(html)
+        yield start, at, bool(match[3]), name, inside
+
+
+def is_aside_name(name: str) -> bool:
+    """Whether a name, such as "comments" or "cookie-notice", says that an element is beside the article.
+
+    Every word of it has to fit, as names like "social-history" stand on parts of articles.
+    """
+    words = [w for w in re.split(r"[_\W\d]+", name.lower()) if w]
+    return any(w in ASIDE_NAMES for w in words) and all(w in ASIDE_NAMES or w in PLAIN_NAMES for w in words)
+
+
 def blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space made single."""
     found: list[Block] = []
     stack: list[tuple[str, int, bool, int, int]] = [("", 0, False, 0, 0)]
-    above, holders, void = [0], {}, set()
+    above, holders, void, open_tags = [0], {}, set(), Counter()
     text: list[str] = []
     linked, link, number, at = 0, False, 0, 0
 
@@ -97,30 +133,31 @@ def blocks(html: str) -> list[Block]:
         text.clear()
         linked = 0
 
-    for match in _TAG.finditer(html):
-        if match.start() > at:
-            text.append(html[at : match.start()])
-            linked += link * (match.start() - at)
-        at = match.end()
-        name = (match[3] or "").lower()
+    for start, end, closes, name, attributes in tags(html):
+        if start > at:
+            text.append(html[at:start])
+            linked += link * (start - at)
+        at = end
         if not name:
             continue
         if name in INLINE:
             if name == "a":
-                link = not match[2]
+                link = not closes
             elif name == "br":
                 text.append(" ")
             continue
         flush()
-        if match[2]:
-            if any(s[0] == name for s in stack):
-                while stack.pop()[0] != name:
-                    pass
+        if closes:
+            if open_tags[name]:
+                while (inner := stack.pop()[0]) != name:
+                    open_tags[inner] -= 1
+                open_tags[name] -= 1
         elif name not in VOID:
             if name in CLOSED_BY_NEXT and stack[-1][0] == name:
                 stack.pop()
+                open_tags[name] -= 1
             _, _, aside, article, mark = stack[-1]
-            names = {p for m in _NAMES.finditer(match[4]) for p in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if match[4] else ()
+            names = [n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()]
             number += 1
             if name in ("body", "main"):
                 aside = False
@@ -132,10 +169,11 @@ def blocks(html: str) -> list[Block]:
             if name in ("article", "main"):
                 article = number
                 holders[number] = mark
-            elif name != "body" and (name == "form" or any(p in ASIDE_NAMES for p in names)):
+            elif name != "body" and (name == "form" or any(map(is_aside_name, names))):
                 above.append(mark)
                 mark = len(above) - 1
             stack.append((name, number, aside, article, mark))
+            open_tags[name] += 1
     text.append(html[at:])
     flush()
     weigh_marks(found, above, holders, void)
@@ -173,29 +211,47 @@ def minimum_cut(nodes: list[tuple[int, int]], edges: dict[tuple[int, int], int])
                 waiting.append(b)
             near[a] = {}
     rest = [a for a in range(len(nodes)) if a not in taken]
-    source, sink = -1, -2
-    flow: dict[int, dict[int, int]] = {a: dict(near[a]) for a in rest} | {source: {}, sink: {}}
+    source, sink = len(nodes), len(nodes) + 1
+    room = near + [{}, {}]
     for a in rest:
-        flow[source][a], flow[a][sink] = max(0, lean[a]), max(0, -lean[a])
-        flow[a][source] = flow[sink][a] = 0
+        room[source][a], room[a][sink] = max(0, lean[a]), max(0, -lean[a])
+        room[a][source] = room[sink][a] = 0
     while True:
-        before, queue = {source: source}, deque([source])
-        while queue and sink not in before:
+        steps, queue = {source: 0}, deque([source])
+        while queue:
             a = queue.popleft()
-            for b, room in flow[a].items():
-                if room and b not in before:
-                    before[b] = a
+            for b, free in room[a].items():
+                if free and b not in steps:
+                    steps[b] = steps[a] + 1
                     queue.append(b)
-        if sink not in before:
-            return [taken.get(a, a in before) for a in range(len(nodes))]
-        path, b = [], sink
-        while b != source:
-            path.append((before[b], b))
-            b = before[b]
-        room = min(flow[a][b] for a, b in path)
-        for a, b in path:
-            flow[a][b] -= room
-            flow[b][a] += room
+        if sink not in steps:
+            return [taken.get(a, a in steps) for a in range(len(nodes))]
+        fill_shortest_paths(room, steps, source, sink)
+
+
+def fill_shortest_paths(room: list[dict[int, int]], steps: dict[int, int], source: int, sink: int) -> None:
+    """Sends flow along paths of increasing ``steps`` until none is left. An edge that leads nowhere is looked at once."""
+    edges, at, path = {a: list(room[a]) for a in steps}, dict.fromkeys(steps, 0), [source]
+    while path:
+        a = path[-1]
+        if a == sink:
+            taken = list(zip(path, path[1:], strict=False))
+            least = min(room[x][y] for x, y in taken)
+            for x, y in taken:
+                room[x][y] -= least
+                room[y][x] += least
+            del path[next(i for i, (x, y) in enumerate(taken) if not room[x][y]) + 1 :]
+            continue
+        while at[a] < len(edges[a]):
+            b = edges[a][at[a]]
+            if room[a][b] and steps.get(b) == steps[a] + 1:
+                path.append(b)
+                break
+            at[a] += 1
+        else:
+            path.pop()
+            if path:
+                at[path[-1]] += 1
 
 
 def main_text(html: str) -> str:
