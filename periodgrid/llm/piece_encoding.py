@@ -6,7 +6,7 @@ a text of any length takes little memory. No piece continues over the start of a
 there; what was found for a word therefore holds wherever it recurs, and is remembered.
 
 A vocabulary of merges has ranks in place of probabilities; by Zipf's law, a piece of rank r is taken to
-have a probability in proportion to 1 / (r + 2). Characters without a piece become bytes, so every text comes back as it was.
+have a probability in proportion to 1 / (r + 2), and those of all pieces add up to 1. Characters without a piece become bytes, so every text comes back as it was.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ class PieceEncoder(dict):
         self.byte: dict[int, int] = {}
         self.bytes: list[bytes] = []
         scored: dict[str, tuple[float, tuple[int, ...]]] = {}
+        whole = math.log(sum(1 / (2 - score) for _, score in pieces if score < 0) or 1)
         for number, (piece, score) in enumerate(pieces):
             if re.fullmatch("<0x[0-9A-F]{2}>", piece):
                 self.byte[int(piece[3:5], 16)] = number
@@ -51,7 +52,7 @@ class PieceEncoder(dict):
             written = piece.replace(SPACE, " ")
             self.bytes.append(written.encode())
             if score < 0:
-                scored[written] = (-math.log(2 - score), (number,))
+                scored[written] = (-math.log(2 - score) - whole, (number,))
         self.longest = max(map(len, scored), default=1)
         self.tree: dict[str, Node] = {}
         for written in sorted({p[:n] for p in scored for n in range(1, len(p) + 1)}, key=len):

@@ -29,19 +29,21 @@ def fingerprints(texts: DataFrame, text_column: str = "text", keep: list[str] |
     """
     kept = [c for c in texts.columns if c != text_column] if keep is None else keep
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = texts.select(F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in kept)).alias("kept"), text.alias("text"))
-    words = rows.select("row", "kept", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
+    rows = texts.select(F.xxhash64(text).alias("text_hash"), F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in kept)).alias("kept"), text.alias("text"))
+    words = rows.select("text_hash", "kept", F.posexplode(F.split("text", r"[\x20\x09-\x0D]+")).alias("place", "word"))
     weight = F.least(F.length("word"), F.lit(LONGEST)).cast("long")
-    voted = words.select("row", "kept", F.xxhash64("word").alias("hash"), (weight * weight).alias("weight"))
+    voted = words.select("text_hash", "kept", (F.col("place") == 0).cast("long").alias("begins"), F.xxhash64("word").alias("hash"), (weight * weight).alias("weight"))
     # Two bits are counted in each sum, 32 places apart.
     votes = [F.sum(F.shiftrightunsigned("hash", b).bitwiseAND(F.lit(_LANES)) * F.col("weight")).alias(f"v{b}") for b in range(BITS // 2)]
     # Columns that are kept belong to the key: as an aggregate, they would make Spark sort all words.
-    counted = voted.groupBy("row", "kept").agg(F.sum("weight").alias("all"), *votes)
+    # Rows that are equal in all of these are counted together, which changes no majority, and then told apart again.
+    counted = voted.groupBy("text_hash", "kept").agg(F.sum("begins").alias("rows"), F.sum("weight").alias("all"), *votes)
     out = F.lit(0).cast("long")
     for b in range(BITS // 2):
         for place, ones in ((b, F.col(f"v{b}").bitwiseAND(F.lit(_LOW))), (b + 32, F.shiftrightunsigned(f"v{b}", 32))):
             out = out.bitwiseOR(F.when(2 * ones > F.col("all"), F.shiftleft(F.lit(1).cast("long"), place)).otherwise(F.lit(0).cast("long")))
-    return counted.select(*(F.col("kept")[c].alias(c) for c in kept), out.alias("fingerprint"))
+    repeated = counted.select("kept", "rows", out.alias("fingerprint")).select("kept", "fingerprint", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+    return repeated.select(*(F.col("kept")[c].alias(c) for c in kept), "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -68,3 +70,13 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3)
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("match")))
     pairs = keyed(queries, "query").join(keyed(fingerprints, "match"), "key").where(distance <= radius)
     return pairs.select("query", "match", distance.alias("distance")).distinct()
+
+
+def count_within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+    """Per distinct fingerprint of ``queries``: ``fingerprint``, and ``n_within``, the rows of ``fingerprints`` at most ``radius`` bits away.
+
+    Equal fingerprints are counted before the search, so a large group of copies is looked up once.
+    """
+    times = fingerprints.groupBy(F.col("fingerprint").alias("match")).agg(F.count("*").alias("times"))
+    found = within_radius(queries, times.select(F.col("match").alias("fingerprint")), radius)
+    return found.join(times, "match").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("times").alias("n_within"))

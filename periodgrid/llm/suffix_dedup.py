@@ -4,9 +4,7 @@ A byte goes if some string of ``LENGTH`` bytes covers it and also starts earlier
 in a document with a smaller id, or earlier in the same document. Strings never
 cross documents, overlaps count, and all are judged on the input.
 
-The work is a sort of suffixes, to a depth of ``LENGTH`` bytes, in the manner of
-induced sorting. Only sampled suffixes are sorted over the whole collection,
-and what holds for them is then induced for their neighbours:
+Strings are compared by hashes, and most of them together with their neighbours:
 
 1. A string's *anchor* is the smallest hash among its 32-byte substrings, so equal
    strings have equal anchors wherever they stand. Neighbouring strings with one
@@ -16,9 +14,10 @@ and what holds for them is then induced for their neighbours:
    a whole, which settles all of its strings.
 3. Where blocks share an anchor but differ, they may share some strings, and a block of
    repetitive text may hold a string twice. Only for these are the single strings
-   compared, in a second sort of the same kind.
+   compared, in the order of their places.
 
-Both sorts are read as streams, so no group of equal keys has to fit into memory.
+Both sorts are read as streams. The first keeps one block in memory; the second keeps eight bytes for
+each different string around the anchor that it is reading.
 """
 
 from __future__ import annotations
@@ -186,12 +185,32 @@ def _strings(out: dict[str, list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds, strict=True)], names=list(out))
 
 
+class _Seen:
+    """A growing set of hashes as sorted arrays, each more than twice as long as the next, so that adding all of n takes about n log n steps."""
+
+    def __init__(self) -> None:
+        self.runs: list[np.ndarray] = []
+
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(values), bool)
+        for run in self.runs:
+            found |= run[np.minimum(np.searchsorted(run, values), len(run) - 1)] == values
+        return found
+
+    def add(self, values: np.ndarray) -> None:
+        if len(values):
+            self.runs.append(np.sort(values))
+        while len(self.runs) > 1 and len(self.runs[-2]) <= 2 * len(self.runs[-1]):
+            last = self.runs.pop()
+            self.runs[-1] = np.sort(np.concatenate((self.runs[-1], last)), kind="stable")
+
+
 def _judge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads blocks sorted by anchor and place; returns the runs of strings that came before.
 
     Strings of the last anchor are remembered, as its blocks may go on in the next batch.
     """
-    last, known, place = None, np.zeros(0, np.uint64), None
+    last, seen, place = None, _Seen(), None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -212,13 +231,11 @@ def _judge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             repeated = np.zeros(len(whole), bool)
             repeated[order] = _same([whole[order]])
             if anchors[a] == last:
-                repeated |= np.isin(whole, known)
-            else:
-                known = known[:0]
-            if anchors[b - 1] != last:
-                known = known[:0]
+                repeated |= seen.holds(whole)
+            if not anchors[a] == last == anchors[b - 1]:
+                seen = _Seen()
             last = anchors[b - 1]
-            known = np.unique(np.concatenate((known, whole[anchors[block] == last])))
+            seen.add(whole[(anchors[block] == last) & ~repeated])
             begins = repeated.copy()
             begins[1:] &= ~repeated[:-1] | (block[1:] != block[:-1])
             stops = repeated.copy()

@@ -88,7 +88,7 @@ def test_private_data_is_found_and_masked(spark):
     texts = [
         "mail jo@ex.org, 10.0.0.1 and 300.1.1.1", "card 4111 1111 1111 1111 or +1 (743) 555-3824", "4111111111111112", None, "9" * 20000,
     ]
-    found = private_data.find_private_data(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    found = private_data.find_private_data(documents(spark, list(enumerate(texts)))).orderBy("row.doc_id")
     rows = found.withColumn("masked", private_data.mask(F.col("text"), F.col("base_spans"))).collect()
     assert [r.masked for r in rows[:4]] == ["mail [EMAIL], [IP] and 300.1.1.1", "card [CARD] or [PHONE]", "4111111111111112", None]
     assert [tuple(s) for s in rows[0].base_spans] == [("email", 5, 14), ("ip", 16, 24)]
@@ -201,3 +201,31 @@ def test_empty_tables(spark):
     assert private_data.find_private_data(none).count() == window_packing.pack(none).count() == simhash.fingerprints(none).count() == 0
     measured = quality_votes.measure(none)
     assert quality_votes.judged(measured, quality_votes.good_probability(measured)).count() == 0
+
+
+def test_broken_and_long_pages_take_little_time():
+    # Each of these takes minutes if a part of the page is read again for every tag or path.
+    rng = random.Random(10)
+    paragraphs = "".join(f"<p>{'Word ' * rng.randint(1, 12)}{rng.choice(['.', ''])}</p>" for _ in range(50_000))
+    for page in ("<a " * 350_000, "<a '\">' " * 150_000, "<script " * 100_000, "<div>" * 100_000 + "</p>" * 100_000, paragraphs):
+        main_text.main_text(page)
+
+
+def test_the_cheapest_labelling_is_found():
+    from itertools import product
+
+    rng = random.Random(12)
+    for _ in range(100):
+        nodes = [(rng.randint(0, 6), rng.randint(0, 6)) for _ in range(rng.randint(1, 8))]
+        edges = {(a, b): rng.randint(1, 3) for a in range(len(nodes)) for b in range(a + 1, len(nodes)) if rng.random() < 0.4}
+
+        def cost(taken, nodes=nodes, edges=edges):
+            return sum(n[t] for n, t in zip(nodes, taken, strict=True)) + sum(c for (a, b), c in edges.items() if taken[a] != taken[b])
+
+        assert cost(main_text.minimum_cut(nodes, edges)) == min(map(cost, product([0, 1], repeat=len(nodes))))
+
+
+@pytest.mark.parametrize("name", ["social-history", "related-work", "search-results"])
+def test_named_parts_of_an_article_stay(name):
+    page = f"<article>{LONG}<section id='{name}'><p>This part has a name of its own and full sentences.</p></section><div class='ad-box'>Buy!</div></article>"
+    assert main_text.main_text(page).endswith("full sentences.")
