@@ -1,4 +1,4 @@
-"""Daily facts kept current while procedure rows and journal lines arrive.
+"""A daily fact table kept current while procedure rows and journal lines arrive.
 
 New rows land as files in a source folder and are read with Structured
 Streaming and handled per micro-batch in ``foreachBatch``:
@@ -33,14 +33,6 @@ from periodgrid.sinks.folder_table import FolderTable
 
 KEY = list(facts.KEY)
 
-REVENUE_SCHEMA = T.StructType(
-    [
-        T.StructField("ce_start", T.DateType()),
-        T.StructField("ce_site", T.StringType()),
-        T.StructField("ex_type", T.StringType()),
-        T.StructField("revenue", AMOUNT_SUM),
-    ]
-)
 VOLUME_SCHEMA = T.StructType(
     [
         T.StructField("ce_start", T.DateType()),
@@ -178,38 +170,6 @@ def _writer(df: DataFrame, checkpoint: str, fn, available_now: bool):
     return writer
 
 
-def stream_daily_revenue(
-    lines: DataFrame,
-    tables,
-    window: facts.DayWindow,
-    result: FolderTable,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keep daily revenue of ``window`` current in ``result`` as journal ``lines`` arrive.
-
-    A line counts on its case's day however late it is posted; lines of
-    cases outside the window never count.
-    """
-    result.create_if_absent(REVENUE_SCHEMA)
-    fn = sum_batches(result, KEY, REVENUE_SCHEMA, lambda batch: revenue_delta(batch, tables, window))
-    return _writer(lines, checkpoint, fn, available_now).start()
-
-
-def stream_daily_volume(
-    procedures: DataFrame,
-    tables,
-    window: facts.DayWindow,
-    result: FolderTable,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keep daily volume of ``window`` current in ``result`` as procedure rows arrive."""
-    result.create_if_absent(VOLUME_SCHEMA)
-    fn = sum_batches(result, KEY, VOLUME_SCHEMA, lambda batch: volume_delta(batch, tables, window).drop("volume_rows"))
-    return _writer(procedures, checkpoint, fn, available_now).start()
-
-
 def _side(kind: str) -> F.Column:
     any_null = F.col("ce_site").isNull() | F.col("ex_type").isNull()
     return F.when(any_null, F.lit(kind))

@@ -11,6 +11,7 @@ from periodgrid.session import work_folder
 from periodgrid.sinks.folder_table import FolderTable
 from periodgrid.schemas import SNAPSHOT
 from periodgrid.streaming import daily_streams as ds
+from periodgrid.streaming import running_sums
 from periodgrid.streaming.snapshot_refresh import stream_snapshot_refresh
 
 
@@ -24,20 +25,20 @@ def journal_stream_daily_revenue(spark: SparkSession, tables_dir: str, work: str
     """Daily revenue of the trailing window, consuming the journal as a stream."""
     tables, run = open_run(spark, tables_dir)
     work = work or work_folder(spark, "journal-stream")
-    result = FolderTable(spark, f"{work}/result", keep_own=2)
     lines = ds.stream_table(spark, tables_dir, "account_journal")
-    _run_to_end(ds.stream_daily_revenue(lines, tables, facts.trailing_window(run), result, f"{work}/checkpoint"))
-    return result.read(ds.REVENUE_SCHEMA)
+    window = facts.trailing_window(run)
+    _run_to_end(running_sums.stream_daily_revenue(lines, tables, window, f"{work}/changes", f"{work}/checkpoint"))
+    return running_sums.current_sums(spark, f"{work}/changes", "revenue")
 
 
 def case_stream_daily_volume(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Daily volume of the trailing window, consuming procedure rows as a stream."""
     tables, run = open_run(spark, tables_dir)
     work = work or work_folder(spark, "procedure-stream")
-    result = FolderTable(spark, f"{work}/result", keep_own=2)
     procedures = ds.stream_table(spark, tables_dir, "case_procedure")
-    _run_to_end(ds.stream_daily_volume(procedures, tables, facts.trailing_window(run), result, f"{work}/checkpoint"))
-    return result.read(ds.VOLUME_SCHEMA)
+    window = facts.trailing_window(run)
+    _run_to_end(running_sums.stream_daily_volume(procedures, tables, window, f"{work}/changes", f"{work}/checkpoint"))
+    return running_sums.current_sums(spark, f"{work}/changes", "exams")
 
 
 def daily_fact_incremental_merge(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -12,7 +12,9 @@ from periodgrid.operators import facts
 from periodgrid.sinks.folder_table import FolderTable
 from periodgrid.sources.tables import TableSet
 from periodgrid.streaming import daily_streams as ds
+from periodgrid.streaming import running_sums
 from tests.compare import multiset
+from tests.tables import case_rows, exam_rows, make_tables, procedure_rows
 
 RUN = ReportRun("2025-06-15")
 
@@ -40,30 +42,75 @@ def _tables(spark, data_dir):
     return TableSet(spark, f"{data_dir}/sf0.001")
 
 
+def _batches(spark, changes):
+    """Rows that each micro-batch wrote, by batch."""
+    rows = spark.read.parquet(changes).collect()
+    return {b: [r for r in rows if r["batch"] == b] for b in {r["batch"] for r in rows}}
+
+
 def test_revenue_stream_restarts_without_loss(spark, data_dir):
     tables = _tables(spark, data_dir)
     work = tempfile.mkdtemp(prefix="pg-stream-")
-    arrivals = f"{work}/arrivals"
+    arrivals, changes = f"{work}/arrivals", f"{work}/changes"
     os.makedirs(arrivals)
     journal = tables["account_journal"]
-    chunks = _chunks(journal, 3)
-    result = FolderTable(spark, f"{work}/result")
     window = facts.trailing_window(RUN)
-    expected_cols = ["ce_start", "ce_site", "ex_type", "revenue"]
-    for i, rows in enumerate(chunks):
+    cols = [*facts.KEY, "revenue"]
+    for i, rows in enumerate(_chunks(journal, 3)):
         # one arrival per run; each run restarts from the same checkpoint
         _arrive(spark, rows, journal.schema, arrivals, i)
         lines = ds.read_stream(spark, arrivals, "account_journal", recursive=True)
-        q = ds.stream_daily_revenue(lines, tables, window, result, f"{work}/checkpoint")
-        q.awaitTermination()
+        running_sums.stream_daily_revenue(lines, tables, window, changes, f"{work}/checkpoint").awaitTermination()
         received = spark.read.schema(journal.schema).parquet(*[f"{arrivals}/part-{j:03d}" for j in range(i + 1)])
         batch = facts.daily_revenue(tables.with_tables(account_journal=received), window)
-        assert multiset(result.read(ds.REVENUE_SCHEMA).collect(), expected_cols) == multiset(batch.collect(), expected_cols)
-    # a replayed batch id is skipped
-    before = result.latest().sequence
-    replay = ds.sum_batches(result, ds.KEY, ds.REVENUE_SCHEMA, lambda batch: batch)
-    replay(spark.createDataFrame([], ds.REVENUE_SCHEMA), result.last_batch())
-    assert result.latest().sequence == before
+        assert multiset(running_sums.current_sums(spark, changes, "revenue").collect(), cols) == multiset(batch.collect(), cols)
+
+
+def _small_volume(spark, work):
+    """Two cases on different days, and a function that lets procedure rows arrive and runs the stream."""
+    tables = make_tables(spark, case_event=case_rows((1, "2025-03-03 09:00", "A"), (2, "2025-03-04 09:00", None)), exams=exam_rows((7, "CT")))
+    arrivals = f"{work}/arrivals"
+    os.makedirs(arrivals)
+    schema = tables["case_procedure"].schema
+
+    def arrive(number, *rows):
+        _arrive(spark, procedure_rows(*rows), schema, arrivals, number)
+        run()
+
+    def run():
+        procedures = ds.read_stream(spark, arrivals, "case_procedure", recursive=True)
+        running_sums.stream_daily_volume(procedures, tables, facts.trailing_window(RUN), f"{work}/changes", f"{work}/checkpoint").awaitTermination()
+
+    return arrive, run
+
+
+def test_a_batch_writes_only_the_days_it_touches(spark, tmp_path):
+    arrive, _ = _small_volume(spark, tmp_path)
+    arrive(0, (1, 1, 7, 2), (2, 2, 7, 5))
+    arrive(1, (3, 1, 7, 1), (4, 1, 7, None))
+    written = list(_batches(spark, f"{tmp_path}/changes").values())
+    assert [sorted((str(r["ce_start"]), r["exams"]) for r in rows) for rows in written if rows] == [
+        [("2025-03-03", 2), ("2025-03-04", 5)],
+        [("2025-03-03", 3)],
+    ]
+    now = running_sums.current_sums(spark, f"{tmp_path}/changes", "exams").collect()
+    assert {(str(r["ce_start"]), r["ce_site"], r["exams"]) for r in now} == {("2025-03-03", "A", 3), ("2025-03-04", None, 5)}
+
+
+def test_a_batch_repeated_after_a_stop_counts_once(spark, tmp_path):
+    arrive, run = _small_volume(spark, tmp_path)
+    arrive(0, (1, 1, 7, 2))
+    arrive(1, (2, 1, 7, 4))
+    # Without the mark that the last batch is complete, the stream has to repeat it.
+    commits = tmp_path / "checkpoint" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+    run()
+    written = _batches(spark, f"{tmp_path}/changes")
+    assert max(len(rows) for rows in written.values()) == 2
+    now = running_sums.current_sums(spark, f"{tmp_path}/changes", "exams").collect()
+    assert [r["exams"] for r in now] == [6]
 
 
 def test_fact_merge_stream_equals_full_fact(spark, data_dir):
@@ -80,6 +127,11 @@ def test_fact_merge_stream_equals_full_fact(spark, data_dir):
     want = facts.daily_fact(tables, window, how="full")
     assert len(procs) == 2 and len(lines) == 2
     assert multiset(got.collect(), got.columns) == multiset(want.collect(), got.columns)
+    # a replayed batch id is skipped
+    before = result.latest().sequence
+    replay = ds.sum_batches(result, ds.KEY, ds.FACT_TABLE_SCHEMA, lambda batch: batch)
+    replay(spark.createDataFrame([], ds.FACT_TABLE_SCHEMA), result.last_batch())
+    assert result.latest().sequence == before
 
 
 def test_snapshot_refresh_equals_full_snapshot_after_each_arrival(spark, data_dir):
