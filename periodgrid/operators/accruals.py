@@ -22,22 +22,29 @@ def _month_number(day: F.Column) -> F.Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def run_off_triangle(tables, first: dt.date, last: dt.date) -> DataFrame:
-    """``month`` (years * 12 + months), ``age`` and ``posted``: revenue of the month's cases that was posted by the end of that age.
+def posted_by_age(tables, first: dt.date, last: dt.date, *by: str) -> DataFrame:
+    """Revenue ``added`` at each ``age`` in months of each case ``month`` (years * 12 + months), for each value of the columns ``by``.
 
     Covers the months of ``first`` to ``last`` and lines posted by ``last``, the end of the youngest month. Lines posted before
-    their case count from age 0; months and ages without lines are there as well.
+    their case count from age 0.
     """
     cases = facts.cases_in(tables, facts.DayWindow(first, last))
     lines = facts.billed_lines(tables, cases, "jo_posted").where(until_day("jo_posted", last))
     month = _month_number(F.col("ce_start"))
-    added = lines.groupBy(month.alias("month"), F.greatest(_month_number(F.col("jo_posted")) - month, F.lit(0)).alias("age")).agg(
+    return lines.groupBy(*by, month.alias("month"), F.greatest(_month_number(F.col("jo_posted")) - month, F.lit(0)).alias("age")).agg(
         F.sum("jo_amount").alias("added"))
+
+
+def run_off_triangle(added: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """``month``, ``age`` and ``posted``: revenue that was posted by the end of that age, from the rows of :func:`posted_by_age`.
+
+    Months and ages without lines are there as well.
+    """
     start, end = (day.year * 12 + day.month - 1 for day in (first, last))
-    cells = tables.spark.range(start, end + 1).select(
+    cells = added.sparkSession.range(start, end + 1).select(
         F.col("id").cast("int").alias("month"), F.explode(F.sequence(F.lit(0), (F.lit(end) - F.col("id")).cast("int"))).alias("age"))
     so_far = Window.partitionBy("month").orderBy("age")
-    return cells.join(added, ["month", "age"], "left").select(
+    return cells.join(added, ["month", "age"], "left").groupBy("month", "age").agg(F.sum("added").alias("added")).select(
         "month", "age", F.sum(F.coalesce("added", F.lit(0))).over(so_far).cast(AMOUNT_SUM).alias("posted"))
 
 
@@ -61,7 +68,8 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
 
 def revenue_accrual_estimate(tables, run: ReportRun) -> DataFrame:
     """Posted, expected and outstanding revenue of every complete month since the start of the prior fiscal year."""
-    estimate = chain_ladder(run_off_triangle(tables, run.prior_fy_start, run.month_start - dt.timedelta(days=1)))
+    months = run.prior_fy_start, run.month_start - dt.timedelta(days=1)
+    estimate = chain_ladder(run_off_triangle(posted_by_age(tables, *months), *months))
     return estimate.select(
         F.floor(F.col("month") / 12).cast("int").alias("year"), (F.col("month") % 12 + 1).cast("int").alias("month"),
         F.col("age").cast("int").alias("age"), "posted", "factor", "expected", "accrual")

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodgrid.operators import accruals, calendar, comparisons, corrections, facts, versions
+from periodgrid.config import add_years
+from periodgrid.operators import accruals, calendar, comparisons, corrections, facts, forecast, versions
 from periodgrid.plans import audits
-from periodgrid.plans.common import open_run, year_facts
+from periodgrid.plans.common import checkpointed, open_run, year_facts
 from periodgrid.plans.snapshot import publish_tables
 from periodgrid.schemas import SNAPSHOT
 from periodgrid.session import work_folder
@@ -46,6 +47,21 @@ def shared_budget_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.shared_budget_split(tables["budget"], tables["clinics"], tables["modalities"], prior)
 
 
+def year_ahead_budget_draft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next fiscal year's daily budget, drafted from actuals, and a test of the method: this year's to date, as it could have been
+    drafted at its start, beside what came of it."""
+    tables, run = open_run(spark, tables_dir)
+
+    def draft(known_on: dt.date, first: dt.date, last: dt.date) -> DataFrame:
+        months = forecast.complete_year(known_on)
+        past = checkpointed(forecast.past_volume(tables, months)), checkpointed(forecast.past_revenue(tables, months))
+        return forecast.draft_budget(tables, *past, months, first, last)
+
+    test = draft(run.prior_fy_end, run.fy_start, run.as_of)
+    ahead = draft(run.as_of, run.fy_end + dt.timedelta(days=1), add_years(run.fy_end, 1))
+    return forecast.beside_actuals(test, facts.current_year_extract(tables, run)).unionByName(forecast.beside_actuals(ahead, None))
+
+
 def ledger_report_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why the ledger's revenue differs from the report's."""
     tables, run = open_run(spark, tables_dir)

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from periodgrid.config import ReportRun
-from periodgrid.operators import accruals, comparisons, corrections, facts, versions
+from periodgrid.operators import accruals, comparisons, corrections, facts, forecast, versions
 from periodgrid.plans import analysis
 from periodgrid.sinks.folder_table import FolderTable
 from tests.tables import case_rows, d, exam_rows, journal_rows, make_tables, money, procedure_rows, transact_rows, ts
@@ -29,7 +29,8 @@ def test_chain_ladder_by_hand(spark):
     tables = make_tables(
         spark, case_event=cases, exams=exam_rows((7, "CT")), account_transact=transact_rows((1, 1), (2, 2), (3, 3), (4, 4)),
         account_journal=posted(lines, *(day if " " in day else day + " 00:00:00" for day in days)))
-    triangle = accruals.run_off_triangle(tables, dt.date(2025, 3, 1), dt.date(2025, 5, 31))
+    months = dt.date(2025, 3, 1), dt.date(2025, 5, 31)
+    triangle = accruals.run_off_triangle(accruals.posted_by_age(tables, *months), *months)
     cells = {(r.month % 12 + 1, r.age): int(r.posted) for r in triangle.collect()}
     assert cells == {(3, 0): 100, (3, 1): 200, (3, 2): 200, (4, 0): 40, (4, 1): 80, (5, 0): 10}
     found = {r.month % 12 + 1: tuple(r)[1:] for r in accruals.chain_ladder(triangle).collect()}
@@ -41,6 +42,51 @@ def test_accruals_without_any_line(spark):
     assert len(found) == 23 and {(r.factor, r.accrual) for r in found} == {(1.0, money(0))}
 
 
+def test_the_week_of_a_modality(spark):
+    volume = spark.createDataFrame(
+        [(d("2025-03-03"), "A", "CT", 30, None), (d("2025-03-04"), "A", "CT", 10, None), (d("2025-03-10"), "B", "XR", 60, None), (d("2025-03-04"), None, None, 9, None)], FACT)
+    modalities = spark.createDataFrame([("CT",), ("XR",), ("new",), (None,)], "sl_key string")
+    alone = {(r.modality_key, r.weekday): r.busyness for r in forecast.week_profile(volume, modalities, own_week_exams=0).where("modality_key in ('CT', 'XR')").collect()}
+    assert {k: v for k, v in alone.items() if v} == pytest.approx({("CT", 0): 7 * 0.75, ("CT", 1): 7 * 0.25, ("XR", 0): 7})
+    shared = {(r.modality_key, r.weekday): r.busyness for r in forecast.week_profile(volume, modalities, own_week_exams=40).collect()}
+    assert len(shared) == 28
+    assert shared["new", 0] == pytest.approx(7 * 0.9) and shared["new", 1] == pytest.approx(7 * 0.1)
+    assert shared["CT", 0] == pytest.approx(7 * (0.75 + 0.9) / 2)
+    idle = forecast.week_profile(volume.where("false"), modalities).collect()
+    assert len(idle) == 28 and all(r.busyness == pytest.approx(1) for r in idle)
+
+
+def _clinic_year(spark, tmp_path, late=False):
+    """One exam of 100 each Monday from July 2023 to June 2024 and none after; ``late`` adds cases and lines known only later."""
+    days = [d("2023-07-03") + dt.timedelta(weeks=w) for w in range(52)]
+    cases = [(i, ts(f"{day} 09:00:00"), "A", "COMPLETE", ts(f"{day} 08:00:00")) for i, day in enumerate(days)]
+    lines = posted(journal_rows(*((i, i, 7, 100) for i in range(52))), *(f"{day} 10:00:00" for day in days))
+    if late:
+        cases.append((99, ts("2024-03-01 09:00:00"), "A", "COMPLETE", ts("2025-06-16 00:00:00")))
+        lines += posted(journal_rows((99, 1, 7, 5000)), "2025-06-16 00:00:00")
+    tables = make_tables(
+        spark, case_event=cases, exams=exam_rows((7, "CT")), clinics=[("A", "A", ""), ("B", "B", "")], modalities=[("CT", "CT", "")],
+        case_procedure=procedure_rows(*((c[0], c[0], 7, 1) for c in cases)), account_transact=transact_rows(*((c[0], c[0]) for c in cases)), account_journal=lines)
+    for name in tables:
+        tables[name].write.parquet(str(tmp_path / f"{name}.parquet"))
+    return analysis.year_ahead_budget_draft(spark, str(tmp_path)).collect()
+
+
+def test_a_budget_draft_by_hand(spark, tmp_path):
+    rows = _clinic_year(spark, tmp_path / "known")
+    test, draft = [r for r in rows if r.exams is not None], [r for r in rows if r.exams is None]
+    assert (len(test), len(draft)) == (350 * 2, 365 * 2)
+    # 52 exams in 366 days, all on Mondays.
+    for row in test:
+        exams = 7 * 52 / 366 if row.clinic_key == "A" and row.date.weekday() == 0 else 0
+        assert (row.budget_exams, row.budget_revenue) == (pytest.approx(exams), pytest.approx(100 * exams))
+        assert (row.exams, row.revenue) == (0, 0)
+    # The months before the draft hold the last four Mondays of June 2024.
+    assert sum(r.budget_exams for r in draft) == pytest.approx(7 * 4 / 365 * 52)
+    assert {r.revenue for r in draft} == {None}
+    assert sorted(_clinic_year(spark, tmp_path / "late", late=True), key=str) == sorted(rows, key=str)
+
+
 def test_working_days_have_one_partner(spark):
     run = ReportRun(dt.date(2025, 6, 15))
     holidays = spark.createDataFrame([(d("2024-07-04"),), (d("2024-07-04"),), (None,)], "holiday_date date")
