@@ -12,6 +12,7 @@ SAME_RESULT = {
     "snapshot_csv_export": "financial_snapshot",
     "snapshot_incremental_refresh": "financial_snapshot",
     "daily_fact_incremental_merge": "daily_fact_full",
+    "daily_fact_by_bucket": "daily_fact_full",
     "journal_stream_daily_revenue": "daily_revenue",
     "case_stream_daily_volume": "daily_volume",
 }

@@ -1,7 +1,7 @@
-"""Jobs that write: the published snapshot, its CSV export and the fact backfill.
+"""Jobs that write: the published snapshot, its CSV export, the fact backfill and bucketed operational tables.
 
-Each job writes into a folder table (see :mod:`periodgrid.sinks.folder_table`)
-and returns the rows read back from it. Without an explicit target, a new
+All but the last write into a folder table (see :mod:`periodgrid.sinks.folder_table`)
+and return the rows read back from it. Without an explicit target, a new
 folder under the session's shared checkpoint folder is used.
 """
 
@@ -16,6 +16,7 @@ from periodgrid.plans.snapshot import financial_snapshot, snapshot_frame
 from periodgrid.schemas import DAILY_FACT, SNAPSHOT
 from periodgrid.session import work_folder
 from periodgrid.sinks.folder_table import FolderTable
+from periodgrid.sources.buckets import read_buckets, store_in_buckets
 
 # CSV layout for spreadsheet users: header line, ISO dates, RFC 4180 quoting
 # (fields with a comma, quote or line break are quoted, inner quotes doubled),
@@ -69,3 +70,12 @@ def daily_fact_backfill(spark: SparkSession, tables_dir: str, target: str | None
     table.replace(out, partition_by=["fact_year", "month"])
     stored = table.read()
     return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in DAILY_FACT.fields))
+
+
+def daily_fact_by_bucket(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Store the operational tables in buckets of their join keys, and return the full daily fact computed from these."""
+    tables, run = open_run(spark, tables_dir)
+    folder = target or work_folder(spark, "operational-buckets")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store_in_buckets(tables, folder, buckets)
+    return facts.daily_fact(read_buckets(spark, folder, buckets, tables), facts.trailing_window(run), how="full")

@@ -20,6 +20,7 @@ JOBS = {
     "daily_fact_normalized": daily.daily_fact_normalized,
     "daily_fact_full": daily.daily_fact_full,
     "daily_fact_backfill": publishing.daily_fact_backfill,
+    "daily_fact_by_bucket": publishing.daily_fact_by_bucket,
     "current_year_extract": daily.current_year_extract,
     "prior_year_extract": daily.prior_year_extract,
     "current_year_detect": daily.current_year_detect,
