@@ -104,19 +104,23 @@ def _group_cols(group_on: str) -> list[str]:
     raise ValueError(f"group_on must be 'raw' or 'normalized', not {group_on!r}")
 
 
+def performed_exams(tables, cases: DataFrame) -> DataFrame:
+    """Procedure rows joined to their exam and their case."""
+    procedures = (
+        tables["case_procedure"]
+        .select("cx_ce_serial", "cx_key", "cx_quantity")
+        .join(exam_types(tables), F.col("cx_key") == F.col("ex_serial"))
+    )
+    return procedures.join(cases, F.col("cx_ce_serial") == F.col("ce_serial"))
+
+
 def volume(tables, window: DayWindow, group_on: str = "normalized", cases: DataFrame | None = None) -> DataFrame:
     """Daily volume: sum of ``cx_quantity`` by day, site and exam type.
 
     With ``group_on="raw"`` groups are formed on the codes as typed (the output
     still carries normalised codes, plus ``site_raw`` and ``type_raw``).
     """
-    cases = cases if cases is not None else cases_in(tables, window)
-    procedures = (
-        tables["case_procedure"]
-        .select("cx_ce_serial", "cx_key", "cx_quantity")
-        .join(exam_types(tables), F.col("cx_key") == F.col("ex_serial"))
-    )
-    joined = procedures.join(cases, F.col("cx_ce_serial") == F.col("ce_serial"))
+    joined = performed_exams(tables, cases if cases is not None else cases_in(tables, window))
     keys = _group_cols(group_on)
     out = joined.groupBy(*keys).agg(F.sum("cx_quantity").alias("exams"))
     if group_on == "raw":

@@ -1,51 +1,30 @@
-"""A daily fact table kept current while procedure rows and journal lines arrive.
-
-New rows land as files in a source folder and are read with Structured
-Streaming and handled per micro-batch in ``foreachBatch``:
-
-1. The batch is joined to the static case, transaction and exam tables. For
-   a small increment the static tables are first narrowed to the keys the
-   batch holds, by a semi-join with the batch's distinct keys, broadcast
-   after a size check; so such a micro-batch never shuffles the large static
-   tables, only reads them. A bulk batch joins them as they are.
-2. The batch's partial daily sums are added to the result table, a
-   :class:`~periodgrid.sinks.folder_table.FolderTable` (union and group by, so
-   existing keys are updated and new keys inserted). The table is the state:
-   late rows update any day however old, with no watermark to expire them.
-3. Every commit records the micro-batch id, so a batch replayed after a
-   restart from the checkpoint is skipped and nothing is lost or counted
-   twice.
+"""Streams of arriving rows, and the daily sums that a batch of them adds.
+
+A batch of procedure rows or journal lines is joined to the static case, transaction and exam tables. For a small
+batch these are first narrowed to the keys that it holds, by a semi-join with its distinct keys, broadcast after a size
+check; so a small batch never shuffles the large static tables, only reads them. A bulk batch joins them as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from periodgrid.operators import facts
 from periodgrid.operators.joins import proven_small
 from periodgrid.schemas import AMOUNT_SUM, INPUTS
-from periodgrid.sinks.folder_table import FolderTable
 
 KEY = list(facts.KEY)
 
-VOLUME_SCHEMA = T.StructType(
+# The merged fact table: daily key, measures, and which side a key with a NULL
+# code came from (such keys never match across sides, so they stay separate).
+FACT_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("ce_start", T.DateType()),
         T.StructField("ce_site", T.StringType()),
         T.StructField("ex_type", T.StringType()),
         T.StructField("exams", T.LongType()),
-    ]
-)
-# The merged fact table: daily key, measures, and which side a key with a NULL
-# code came from (such keys never match across sides, so they stay separate).
-FACT_TABLE_SCHEMA = T.StructType(
-    [
-        *VOLUME_SCHEMA.fields,
         T.StructField("revenue", AMOUNT_SUM),
         T.StructField("volume_rows", T.LongType()),
         T.StructField("null_code_side", T.StringType()),
@@ -146,30 +125,6 @@ def add_sums(current: DataFrame, delta: DataFrame, keys: list[str], schema: T.St
     return both.groupBy(*keys).agg(*sums).select(*cols)
 
 
-def sum_batches(result: FolderTable, keys: list[str], schema: T.StructType, delta_of) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function adding ``delta_of(batch)`` to ``result``."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = result.last_batch()
-        if last is not None and batch_id <= last:
-            return
-        # The batch is read by the key-set size checks and by the joins.
-        batch = batch.persist()
-        try:
-            result.replace(add_sums(result.read(schema), delta_of(batch), keys, schema), batch=batch_id)
-        finally:
-            batch.unpersist()
-
-    return apply
-
-
-def _writer(df: DataFrame, checkpoint: str, fn, available_now: bool):
-    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fn)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer
-
-
 def _side(kind: str) -> F.Column:
     any_null = F.col("ce_site").isNull() | F.col("ex_type").isNull()
     return F.when(any_null, F.lit(kind))
@@ -212,13 +167,6 @@ def split_arrivals(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return procedures, lines
 
 
-def merge_batches(result: FolderTable, tables, window: facts.DayWindow) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging a batch of arrivals into the fact table."""
-    return sum_batches(
-        result, [*KEY, "null_code_side"], FACT_TABLE_SCHEMA, lambda batch: fact_deltas(*split_arrivals(batch), tables, window)
-    )
-
-
 def arrivals(procedures: DataFrame, lines: DataFrame) -> DataFrame:
     """Procedure rows and journal lines as one stream of arrivals."""
     p = procedures.select(
@@ -236,23 +184,3 @@ def arrivals(procedures: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("jo_amount").alias("amount"),
     )
     return p.unionByName(j)
-
-
-def stream_daily_fact(
-    procedures: DataFrame,
-    lines: DataFrame,
-    tables,
-    window: facts.DayWindow,
-    result: FolderTable,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Maintain the full daily fact of ``window`` by merging each micro-batch."""
-    result.create_if_absent(FACT_TABLE_SCHEMA)
-    writer = _writer(arrivals(procedures, lines), checkpoint, merge_batches(result, tables, window), available_now)
-    return writer.start()
-
-
-def fact_table_rows(result: FolderTable) -> DataFrame:
-    """The fact table in the daily fact's columns."""
-    return facts.with_month_day(result.read(FACT_TABLE_SCHEMA).drop("null_code_side", "volume_rows"))

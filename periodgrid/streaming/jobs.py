@@ -45,11 +45,11 @@ def daily_fact_incremental_merge(spark: SparkSession, tables_dir: str, work: str
     """The full daily fact of the trailing window, maintained by merging arrivals."""
     tables, run = open_run(spark, tables_dir)
     work = work or work_folder(spark, "fact-merge")
-    result = FolderTable(spark, f"{work}/result", keep_own=2)
     procedures = ds.stream_table(spark, tables_dir, "case_procedure")
     lines = ds.stream_table(spark, tables_dir, "account_journal")
-    _run_to_end(ds.stream_daily_fact(procedures, lines, tables, facts.trailing_window(run), result, f"{work}/checkpoint"))
-    return ds.fact_table_rows(result)
+    window = facts.trailing_window(run)
+    _run_to_end(running_sums.stream_daily_fact(procedures, lines, tables, window, f"{work}/changes", f"{work}/checkpoint"))
+    return running_sums.current_fact(spark, f"{work}/changes")
 
 
 def snapshot_incremental_refresh(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -25,11 +25,8 @@ from periodgrid.schemas import AMOUNT_SUM
 #: Type of each measure that can be kept.
 MEASURES = {"exams": T.LongType(), "revenue": AMOUNT_SUM}
 
-
-def _change_schema(measure: str) -> T.StructType:
-    day, *codes = facts.KEY
-    fields = [T.StructField(day, T.DateType()), *(T.StructField(c, T.StringType()) for c in codes)]
-    return T.StructType([*fields, T.StructField(measure, MEASURES[measure]), T.StructField("batch", T.LongType())])
+#: Key of the daily fact. Missing codes never match between volume and revenue, so ``side`` keeps such keys apart.
+FACT_KEY = (*facts.KEY, "side")
 
 
 def keep_sums(sums: DataFrame, changes: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -54,7 +51,28 @@ def stream_daily_volume(procedures: DataFrame, tables, window: facts.DayWindow,
     return keep_sums(facts.daily_volume(tables.with_tables(case_procedure=procedures), window), changes, checkpoint, **options)
 
 
-def current_sums(spark: SparkSession, changes: str, measure: str) -> DataFrame:
-    """The newest sum of ``measure`` for each day, clinic and modality in folder ``changes``."""
-    rows = spark.read.schema(_change_schema(measure)).parquet(changes)
-    return rows.groupBy(*facts.KEY).agg(F.max_by(measure, "batch").alias(measure))
+def stream_daily_fact(procedures: DataFrame, lines: DataFrame, tables, window: facts.DayWindow, changes: str, checkpoint: str, **options) -> StreamingQuery:
+    """Keep volume and revenue of ``window`` current, by :data:`FACT_KEY`, as procedure rows and journal ``lines`` arrive."""
+    received, cases = tables.with_tables(case_procedure=procedures, account_journal=lines), facts.cases_in(tables, window)
+
+    def measured(rows: DataFrame, side: str, exams: F.Column, revenue: F.Column) -> DataFrame:
+        incomplete = F.col("ce_site").isNull() | F.col("ex_type").isNull()
+        return rows.select(*facts.KEY, F.when(incomplete, side).alias("side"), exams.cast("long").alias("exams"), revenue.cast("decimal(18,2)").alias("revenue"))
+
+    volume = measured(facts.performed_exams(received, cases), "volume", F.col("cx_quantity"), F.lit(None))
+    revenue = measured(facts.billed_lines(received, cases), "revenue", F.lit(None), F.col("jo_amount"))
+    sums = volume.unionByName(revenue).groupBy(*FACT_KEY).agg(*(F.sum(m).alias(m) for m in MEASURES))
+    return keep_sums(sums, changes, checkpoint, **options)
+
+
+def current_sums(spark: SparkSession, changes: str, *measures: str, by: tuple[str, ...] = facts.KEY) -> DataFrame:
+    """The newest sums ``measures`` for each key ``by`` in folder ``changes``."""
+    day, *codes = by
+    keys = [T.StructField(day, T.DateType()), *(T.StructField(c, T.StringType()) for c in codes)]
+    schema = T.StructType([*keys, *(T.StructField(m, MEASURES[m]) for m in measures), T.StructField("batch", T.LongType())])
+    return spark.read.schema(schema).parquet(changes).groupBy(*by).agg(*(F.max_by(m, "batch").alias(m) for m in measures))
+
+
+def current_fact(spark: SparkSession, changes: str) -> DataFrame:
+    """The daily fact that :func:`stream_daily_fact` keeps in folder ``changes``, in the columns of the batch job."""
+    return facts.with_month_day(current_sums(spark, changes, *MEASURES, by=FACT_KEY))

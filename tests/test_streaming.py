@@ -118,20 +118,14 @@ def test_fact_merge_stream_equals_full_fact(spark, data_dir):
     work = tempfile.mkdtemp(prefix="pg-merge-")
     procs = _split(spark, tables["case_procedure"], 2, f"{work}/procs")
     lines = _split(spark, tables["account_journal"], 2, f"{work}/lines")
-    result = FolderTable(spark, f"{work}/result")
     window = facts.trailing_window(RUN)
     p_src = ds.read_stream(spark, f"{work}/procs", "case_procedure", max_files_per_trigger=1, recursive=True)
     l_src = ds.read_stream(spark, f"{work}/lines", "account_journal", max_files_per_trigger=1, recursive=True)
-    ds.stream_daily_fact(p_src, l_src, tables, window, result, f"{work}/checkpoint").awaitTermination()
-    got = ds.fact_table_rows(result)
+    running_sums.stream_daily_fact(p_src, l_src, tables, window, f"{work}/changes", f"{work}/checkpoint").awaitTermination()
+    got = running_sums.current_fact(spark, f"{work}/changes")
     want = facts.daily_fact(tables, window, how="full")
     assert len(procs) == 2 and len(lines) == 2
     assert multiset(got.collect(), got.columns) == multiset(want.collect(), got.columns)
-    # a replayed batch id is skipped
-    before = result.latest().sequence
-    replay = ds.sum_batches(result, ds.KEY, ds.FACT_TABLE_SCHEMA, lambda batch: batch)
-    replay(spark.createDataFrame([], ds.FACT_TABLE_SCHEMA), result.last_batch())
-    assert result.latest().sequence == before
 
 
 def test_snapshot_refresh_equals_full_snapshot_after_each_arrival(spark, data_dir):
