@@ -15,6 +15,7 @@ from periodgrid.plans.common import open_run, year_facts
 from periodgrid.schemas import SNAPSHOT
 from periodgrid.session import work_folder
 from periodgrid.sinks.folder_table import FolderTable
+from periodgrid.sinks.monthly_snapshot import stored_snapshot
 from periodgrid.sinks.publish import PublishReport, publish_snapshot
 
 
@@ -119,26 +120,30 @@ def financial_snapshot(spark: SparkSession, tables_dir: str, target: str | None
     return table.read(SNAPSHOT)
 
 
-def snapshot_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_slice(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Spot check: the first clinic (in code-point order) and modality ``US``
     over the week around the end of February of the current fiscal year.
 
-    Facts are built for that week and its days of the year before only. The whole year's volume is read for its first day alone,
-    which decides the leap-day rule.
+    With ``stored``, the folder of a snapshot stored by month (see :mod:`periodgrid.sinks.monthly_snapshot`), only
+    the files of that week's months are read. Otherwise facts are built for that week and its days of the year before. The whole year's
+    volume is then read for its first day alone, which decides the leap-day rule.
     """
     tables, run = open_run(spark, tables_dir)
     year = run.fy_start.year + (1 if run.fy_start.month > 2 else 0)
     first, last = dt.date(year, 2, 24), dt.date(year, 3, 2)
+    snap = stored_snapshot(spark, stored, (first, last)) if stored else _snapshot_of_days(tables, run, first, last)
+    first_clinic = tables["clinics"].agg(F.min("sl_key")).scalar()
+    return snapshot.snapshot_slice(snap, first, last, first_clinic, "US")
+
+
+def _snapshot_of_days(tables, run: ReportRun, first: dt.date, last: dt.date) -> DataFrame:
+    """The snapshot from ``first`` to ``last``, built from facts of these days and of the same days a year before."""
     if run.reporting_year is None:
         detected = prior_year.current_year(facts.daily_volume(tables, facts.current_window(run))).first()
         run = replace(run, reporting_year=detected["current_year"])
     days = (facts.DayWindow(first, min(last, run.as_of)), facts.DayWindow(add_years(first, -1), add_years(last, -1)))
-    dates = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
-    snap = snapshot.build_snapshot(tables, run, year_facts=tuple(facts.daily_fact(tables, d) for d in days), dates=dates)
-    first_clinic = tables["clinics"].agg(F.min("sl_key").alias("first_clinic"))
-    return snap.where(F.col("modality_key") == "US").join(F.broadcast(first_clinic), F.col("clinic_key") == F.col("first_clinic")).select(
-        *SNAPSHOT.fieldNames()
-    )
+    dates = tables.spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
+    return snapshot.build_snapshot(tables, run, year_facts=tuple(facts.daily_fact(tables, d) for d in days), dates=dates)
 
 
 def mtd_fytd_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from periodgrid.schemas import AMOUNT_SUM, INPUTS
 
 KEY = list(facts.KEY)
 
-# The merged fact table: daily key, measures, and which side a key with a NULL
+# Partial sums of a batch: daily key, measures, and which side a key with a NULL
 # code came from (such keys never match across sides, so they stay separate).
 FACT_TABLE_SCHEMA = T.StructType(
     [
@@ -115,16 +115,6 @@ def revenue_delta(lines: DataFrame, tables, window: facts.DayWindow) -> DataFram
     )
 
 
-def add_sums(current: DataFrame, delta: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
-    """``current`` plus ``delta`` by ``keys`` (NULL keys equal): changed keys are
-    updated, new keys inserted. Sums ignore NULLs and stay NULL only when every
-    part is NULL."""
-    cols = schema.fieldNames()
-    both = current.select(*cols).unionByName(delta.select(*(F.col(c).cast(schema[c].dataType) for c in cols)))
-    sums = [F.sum(c).cast(schema[c].dataType).alias(c) for c in cols if c not in keys]
-    return both.groupBy(*keys).agg(*sums).select(*cols)
-
-
 def _side(kind: str) -> F.Column:
     any_null = F.col("ce_site").isNull() | F.col("ex_type").isNull()
     return F.when(any_null, F.lit(kind))
@@ -151,9 +141,10 @@ def fact_deltas(procedures: DataFrame, lines: DataFrame, tables, window: facts.D
     return vol.unionByName(rev)
 
 
-def merge_fact(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add ``delta`` to the fact table."""
-    return add_sums(current, delta, [*KEY, "null_code_side"], FACT_TABLE_SCHEMA)
+def added_up(deltas: DataFrame) -> DataFrame:
+    """The daily fact of all batches whose :func:`fact_deltas` are in ``deltas``. A sum is NULL only where every part is."""
+    sums = [F.sum(m).cast(FACT_TABLE_SCHEMA[m].dataType).alias(m) for m in ("exams", "revenue", "volume_rows")]
+    return deltas.groupBy(*KEY, "null_code_side").agg(*sums)
 
 
 def split_arrivals(batch: DataFrame) -> tuple[DataFrame, DataFrame]:

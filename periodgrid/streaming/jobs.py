@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from periodgrid.operators import facts
 from periodgrid.plans.common import open_run
 from periodgrid.session import work_folder
-from periodgrid.sinks.folder_table import FolderTable
-from periodgrid.schemas import SNAPSHOT
+from periodgrid.sinks.monthly_snapshot import stored_snapshot
 from periodgrid.streaming import daily_streams as ds
 from periodgrid.streaming import running_sums
 from periodgrid.streaming.snapshot_refresh import stream_snapshot_refresh
@@ -56,9 +55,7 @@ def snapshot_incremental_refresh(spark: SparkSession, tables_dir: str, work: str
     """The snapshot kept current by rebuilding only the dates that arrivals touch."""
     tables, run = open_run(spark, tables_dir)
     work = work or work_folder(spark, "snapshot-refresh")
-    state = FolderTable(spark, f"{work}/state", keep_own=2)
-    target = FolderTable(spark, f"{work}/snapshot", keep_own=2)
     procedures = ds.stream_table(spark, tables_dir, "case_procedure")
     lines = ds.stream_table(spark, tables_dir, "account_journal")
-    _run_to_end(stream_snapshot_refresh(procedures, lines, tables, run, state, target, f"{work}/checkpoint"))
-    return target.read(SNAPSHOT)
+    _run_to_end(stream_snapshot_refresh(procedures, lines, tables, run, f"{work}/sums", f"{work}/snapshot", f"{work}/checkpoint"))
+    return stored_snapshot(spark, f"{work}/snapshot")

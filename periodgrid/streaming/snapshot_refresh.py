@@ -2,18 +2,19 @@
 lines touch.
 
 Each micro-batch of arrivals (see :func:`daily_streams.arrivals`) is turned into
-partial daily sums over the two reporting years and merged into a fact state
-table. The snapshot dates it touches are the current-year days of the batch,
+partial daily sums over the two reporting years, which are stored under the
+batch's number. The snapshot dates it touches are the current-year days of the batch,
 the prior-year days moved forward one year, and the 28 February that a prior
 29 February may land on (its row depends on the reporting year, which the
-batch may change). Only those dates are rebuilt, checked against the
-reporting contract and swapped into the target in one commit; every other
-date keeps its rows. The first refresh builds every date; until current-year
+batch may change). Only those dates are rebuilt, from the stored sums of their
+days, checked against the reporting contract and written; all other dates keep
+their rows, and months without such a date keep their files. So a batch writes what
+it touches, however long the history is. The first refresh builds every date; until current-year
 rows have arrived there is no reporting year, and the refresh waits.
 
-State and target record the micro-batch id in their commits, so a batch
-replayed after a restart changes nothing, and a stop between the two commits
-is completed by the replay.
+A batch repeated after a stop writes the same sums and the same dates in place
+of those of its first attempt, so it changes nothing. Dates never leave the
+snapshot, since rows only arrive.
 """
 
 from __future__ import annotations
@@ -21,73 +22,69 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from periodgrid.config import ReportRun
 from periodgrid.functions import shift_one_year
 from periodgrid.operators import facts, snapshot
-from periodgrid.operators.joins import broadcast_small
-from periodgrid.schemas import SNAPSHOT
-from periodgrid.sinks.folder_table import FolderTable
+from periodgrid.sinks.monthly_snapshot import replace_dates, store_snapshot
+from periodgrid.sinks.partitions import read_partitions, replace_partitions
 from periodgrid.sinks.publish import ContractViolation, check_contract
 from periodgrid.streaming import daily_streams as ds
 
 log = logging.getLogger(__name__)
 
+#: Stored partial sums, each with the number of the batch that they come from.
+DELTAS = T.StructType([*ds.FACT_TABLE_SCHEMA.fields, T.StructField("batch", T.LongType())])
 
-def state_extracts(state: DataFrame, run: ReportRun) -> tuple[DataFrame, DataFrame]:
-    """Current and prior extracts from the fact state: keys with volume only."""
-    with_volume = state.where(F.col("volume_rows") > 0).select(*facts.KEY, "exams", "revenue")
-    return facts.split_years(with_volume, run)
 
-
-def touched_dates(delta: DataFrame, run: ReportRun) -> DataFrame:
-    """Snapshot dates whose rows may change with ``delta``."""
+def touched_dates(delta: DataFrame, run: ReportRun) -> list[dt.date]:
+    """Snapshot dates whose rows may change with ``delta``: at most one for each day of a year, and 28 February."""
     day = F.col("ce_start")
     current = delta.where(facts.current_window(run).contains(day)).select(day.alias("date"))
     prior = delta.where(facts.prior_window(run).contains(day)).select(shift_one_year(day).alias("date"))
-    feb28 = dt.date(run.prior_fy_start.year + (1 if run.prior_fy_start.month > 2 else 0), 2, 28)
-    leap_target = delta.sparkSession.range(1).select(F.lit(dt.date(feb28.year + 1, 2, 28)).alias("date"))
-    return current.unionByName(prior).unionByName(leap_target).distinct()
+    touched = {row["date"] for row in current.unionByName(prior).distinct().collect()}
+    year = run.fy_start.year + (1 if run.fy_start.month > 2 else 0)
+    return sorted(touched | {dt.date(year, 2, 28)}) if touched else []
 
 
-def refresh_batches(
-    state: FolderTable, target: FolderTable, tables, run: ReportRun
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: merge the batch into the state, then rebuild
-    the touched dates of the target."""
+def refresh_batches(sums: str, target: str, tables, run: ReportRun) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: store the batch's partial sums in folder ``sums``, then rebuild the dates
+    that it touches in the snapshot stored in folder ``target``."""
     span = facts.DayWindow(first=run.prior_fy_start, last=run.as_of)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last_target = target.last_batch()
-        if last_target is not None and batch_id <= last_target:
-            return
-        # The batch's partial sums are used for the state and the touched dates.
-        delta = ds.fact_deltas(*ds.split_arrivals(batch), tables, span).checkpoint(eager=True)
-        last_state = state.last_batch()
-        if last_state is None or batch_id > last_state:
-            state.replace(ds.merge_fact(state.read(ds.FACT_TABLE_SCHEMA), delta), batch=batch_id)
-        year_facts = state_extracts(state.read(ds.FACT_TABLE_SCHEMA), run)
-        if year_facts[0].isEmpty():
-            # No current-year activity yet, so no reporting year: the target
-            # waits, and the first refresh after it builds every date.
+        spark = batch.sparkSession
+        delta = ds.fact_deltas(*ds.split_arrivals(batch), tables, span)
+        replace_partitions(delta.withColumn("batch", F.lit(batch_id).cast("long")), sums, "batch")
+        stored = read_partitions(spark, sums, DELTAS)
+        this_year = stored.where(facts.current_window(run).contains(F.col("ce_start")) & (F.col("volume_rows") > 0))
+        first = this_year.agg(F.min("batch").alias("batch"), F.min("ce_start").alias("day")).first()
+        if first["day"] is None:
             log.warning("no current-year rows received yet; snapshot refresh deferred")
             return
-        first_refresh = last_target is None
-        dates = None if first_refresh else touched_dates(delta, run)
-        fresh = snapshot.build_snapshot(tables, run, year_facts=year_facts, dates=dates)
-        fresh = fresh.checkpoint(eager=True)
+        dates = None
+        if batch_id > first["batch"]:
+            days = touched_dates(stored.where(F.col("batch") == batch_id), run)
+            if not days:
+                return
+            stored = stored.where(F.col("ce_start").isin(days) | shift_one_year(F.col("ce_start")).isin(days))
+            dates = spark.createDataFrame([(day,) for day in days], "date date")
+        # Only keys with volume belong to the yearly extracts.
+        fact = ds.added_up(stored).where("volume_rows > 0").select(*facts.KEY, "exams", "revenue").checkpoint()
+        known = run if run.reporting_year is not None else replace(run, reporting_year=first["day"].year)
+        fresh = snapshot.build_snapshot(tables, known, year_facts=facts.split_years(fact, run), dates=dates).checkpoint()
         _, violations = check_contract(fresh)
-        failed = {rule: n for rule, n in violations.items() if n}
-        if failed:
+        if failed := {rule: n for rule, n in violations.items() if n}:
             raise ContractViolation(f"refreshed rows break the reporting contract: {failed}")
-        if first_refresh:
-            target.replace(fresh, batch=batch_id)
-            return
-        kept = target.read(SNAPSHOT).join(broadcast_small(dates), "date", "left_anti")
-        target.replace(kept.unionByName(fresh), batch=batch_id)
+        if dates is None:
+            store_snapshot(fresh, target)
+        else:
+            replace_dates(fresh, days, target)
 
     return apply
 
@@ -97,17 +94,16 @@ def stream_snapshot_refresh(
     lines: DataFrame,
     tables,
     run: ReportRun,
-    state: FolderTable,
-    target: FolderTable,
+    sums: str,
+    target: str,
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Keep ``target`` equal to the snapshot of all rows received so far."""
-    state.create_if_absent(ds.FACT_TABLE_SCHEMA)
+    """Keep folder ``target`` equal to the snapshot of all rows received so far."""
     writer = (
         ds.arrivals(procedures, lines)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(refresh_batches(state, target, tables, run))
+        .foreachBatch(refresh_batches(sums, target, tables, run))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

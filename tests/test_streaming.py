@@ -6,15 +6,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 from periodgrid.config import ReportRun
-from periodgrid.operators import facts
-from periodgrid.sinks.folder_table import FolderTable
+from periodgrid.operators import facts, snapshot
+from periodgrid.schemas import SNAPSHOT
+from periodgrid.sinks.monthly_snapshot import store_snapshot, stored_snapshot
 from periodgrid.sources.tables import TableSet
 from periodgrid.streaming import daily_streams as ds
 from periodgrid.streaming import running_sums
+from periodgrid.streaming.snapshot_refresh import refresh_batches, stream_snapshot_refresh
 from tests.compare import multiset
-from tests.tables import case_rows, exam_rows, make_tables, procedure_rows
+from tests.tables import calendar_rows, case_rows, exam_rows, make_tables, procedure_rows
 
 RUN = ReportRun("2025-06-15")
 
@@ -128,40 +131,83 @@ def test_fact_merge_stream_equals_full_fact(spark, data_dir):
     assert multiset(got.collect(), got.columns) == multiset(want.collect(), got.columns)
 
 
-def test_snapshot_refresh_equals_full_snapshot_after_each_arrival(spark, data_dir):
-    from periodgrid.operators import snapshot
-    from periodgrid.schemas import SNAPSHOT
-    from periodgrid.streaming.snapshot_refresh import refresh_batches, stream_snapshot_refresh
+def _files(folder):
+    """Data files below ``folder`` by partition."""
+    return {part.name: sorted(f.name for f in part.glob("*.parquet")) for part in Path(folder).glob("*=*")}
 
+
+def test_snapshot_refresh_equals_full_snapshot_after_each_arrival(spark, data_dir, tmp_path):
     tables = _tables(spark, data_dir)
-    work = tempfile.mkdtemp(prefix="pg-refresh-")
     procs, journal = tables["case_procedure"], tables["account_journal"]
     p_chunks, j_chunks = _chunks(procs, 4), _chunks(journal, 4)
-    os.makedirs(f"{work}/procs")
-    os.makedirs(f"{work}/lines")
-    state = FolderTable(spark, f"{work}/state")
-    target = FolderTable(spark, f"{work}/snapshot")
+    arrived, sums, target = f"{tmp_path}/arrived", f"{tmp_path}/sums", f"{tmp_path}/snapshot"
+    os.makedirs(f"{arrived}/procs")
+    os.makedirs(f"{arrived}/lines")
     cols = SNAPSHOT.fieldNames()
     checked = 0
     for i in range(4):
-        _arrive(spark, p_chunks[i], procs.schema, f"{work}/procs", i)
-        _arrive(spark, j_chunks[i], journal.schema, f"{work}/lines", i)
-        p_src = ds.read_stream(spark, f"{work}/procs", "case_procedure", recursive=True)
-        l_src = ds.read_stream(spark, f"{work}/lines", "account_journal", recursive=True)
-        stream_snapshot_refresh(p_src, l_src, tables, RUN, state, target, f"{work}/checkpoint").awaitTermination()
+        _arrive(spark, p_chunks[i], procs.schema, f"{arrived}/procs", i)
+        _arrive(spark, j_chunks[i], journal.schema, f"{arrived}/lines", i)
+        p_src = ds.read_stream(spark, f"{arrived}/procs", "case_procedure", recursive=True)
+        l_src = ds.read_stream(spark, f"{arrived}/lines", "account_journal", recursive=True)
+        stream_snapshot_refresh(p_src, l_src, tables, RUN, sums, target, f"{tmp_path}/checkpoint").awaitTermination()
         received = tables.with_tables(
-            case_procedure=spark.read.schema(procs.schema).parquet(*[f"{work}/procs/part-{j:03d}" for j in range(i + 1)]),
-            account_journal=spark.read.schema(journal.schema).parquet(*[f"{work}/lines/part-{j:03d}" for j in range(i + 1)]),
+            case_procedure=spark.read.schema(procs.schema).parquet(*[f"{arrived}/procs/part-{j:03d}" for j in range(i + 1)]),
+            account_journal=spark.read.schema(journal.schema).parquet(*[f"{arrived}/lines/part-{j:03d}" for j in range(i + 1)]),
         )
         if facts.current_year_extract(received, RUN).isEmpty():
-            assert not target.exists()
+            assert not os.path.exists(target)
             continue
         want = snapshot.build_snapshot(received, RUN)
-        assert multiset(target.read(SNAPSHOT).collect(), cols) == multiset(want.collect(), cols)
+        assert multiset(stored_snapshot(spark, target).collect(), cols) == multiset(want.collect(), cols)
         checked += 1
     # the first refresh builds every date, later ones only the touched dates
     assert checked >= 2
-    # replaying the last batch id changes nothing
-    before = target.latest().sequence
-    refresh_batches(state, target, tables, RUN)(spark.createDataFrame([], ds.arrivals(procs, journal).schema), target.last_batch())
-    assert target.latest().sequence == before
+
+
+def test_a_refresh_rebuilds_only_touched_dates_and_repeats_without_effect(spark, tmp_path):
+    tables = make_tables(
+        spark,
+        case_event=case_rows((1, "2025-03-03 09:00", "A"), (2, "2024-02-29 09:00", "A"), (3, "2024-03-10 09:00", "A")),
+        exams=exam_rows((7, "CT")),
+        fiscal_dates=calendar_rows("2025-01-30", "2025-03-12"),
+        clinics=[("A", "old", "made-up clinic")],
+        modalities=[("CT", "ct", "made-up modality")],
+    )
+    renamed = tables.with_tables(clinics=spark.createDataFrame([("A", "new", "made-up clinic")], tables["clinics"].schema))
+    sums, target = f"{tmp_path}/sums", f"{tmp_path}/snapshot"
+
+    def arrive(tables, batch, *rows):
+        """Months whose files changed when ``rows`` arrived."""
+        procedures = spark.createDataFrame(procedure_rows(*rows), tables["case_procedure"].schema)
+        before = _files(target)
+        refresh_batches(sums, target, tables, RUN)(ds.arrivals(procedures, tables["account_journal"]), batch)
+        return {part[-10:] for part, files in _files(target).items() if before.get(part) != files}
+
+    def figures():
+        rows = stored_snapshot(spark, target).where("exams + exams_prior > 0").collect()
+        return {str(r["date"]): (r["exams"], r["exams_prior"]) for r in rows}
+
+    assert arrive(tables, 0, (1, 3, 7, 4)) == set()  # a prior year alone has nothing to be compared with
+    assert arrive(tables, 1, (2, 1, 7, 2)) == {"2025-01-01", "2025-02-01", "2025-03-01"}
+    assert figures() == {"2025-03-03": (2, 0), "2025-03-10": (0, 4)}
+    for _ in range(2):
+        # The prior 29 February has no place in 2025, but the 28th is looked at again.
+        assert arrive(renamed, 2, (3, 3, 7, 1), (4, 2, 7, 9)) == {"2025-02-01", "2025-03-01"}
+        assert figures() == {"2025-03-03": (2, 0), "2025-03-10": (0, 5)}
+        rows = stored_snapshot(spark, target).collect()
+        assert len(rows) == 42 and {str(r["date"]) for r in rows if r["clinic"] == "new"} == {"2025-02-28", "2025-03-10"}
+    assert arrive(renamed, 3) == set()
+
+
+def test_a_slice_of_the_stored_snapshot_reads_only_its_months(spark, data_dir, tmp_path):
+    from periodgrid.plans import snapshot as jobs
+
+    folder = f"{data_dir}/sf0.001"
+    store_snapshot(jobs.snapshot_frame(spark, folder), f"{tmp_path}/snapshot")
+    stored = jobs.snapshot_slice(spark, folder, stored=f"{tmp_path}/snapshot")
+    plan = spark._jvm.PythonSQLUtils.explainString(stored._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [month_start" in plan and "GreaterThanOrEqual(date,2025-02-24)" in plan
+    assert "case_event" not in plan and "account_journal" not in plan
+    want = jobs.snapshot_slice(spark, folder).collect()
+    assert want and multiset(stored.collect(), stored.columns) == multiset(want, stored.columns)
