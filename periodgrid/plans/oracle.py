@@ -1,6 +1,7 @@
 """Reference SQL of the jobs, as DuckDB statements over the input tables
 registered as views under their names. Each file ``<job>.sql`` beside a job's
-module states what the job of that name returns for the default run."""
+module states what the job of that name returns for the default run. Jobs on the snapshot share its named subqueries,
+which ``snapshot_parts.sql`` holds; their files begin with :data:`CONTINUES` and go on from there."""
 
 from __future__ import annotations
 
@@ -18,6 +19,9 @@ SAME_RESULT = {
 }
 _PACKAGES = ("periodgrid.plans",)
 
+#: First line of a file that continues the shared subqueries.
+CONTINUES = "-- continues snapshot_parts.sql\n"
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every ``.sql`` file of the batch jobs, and for the jobs that return the same."""
@@ -26,6 +30,8 @@ def reference_sql() -> dict[str, str]:
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    parts = out.pop("snapshot_parts")
+    out = {job: parts + sql.removeprefix(CONTINUES) if sql.startswith(CONTINUES) else sql for job, sql in out.items()}
     return out | {job: out[other] for job, other in SAME_RESULT.items()}
 
 
